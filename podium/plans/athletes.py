@@ -12,6 +12,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from podium.sources.topics import TopicRef, read_topic
+
 BIO = "athlete_bio"
 RESULTS = "athlete_event_results"
 RESULT_MESSAGES = "result_messages"
@@ -68,3 +70,22 @@ def table_path(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def topic_of(data_dir: str, name: str, topic: str) -> TopicRef:
+    """A topic stored as one table of a data folder (records with Kafka's
+    columns), such as ``result_messages`` for the fact topic."""
+    return TopicRef(name=topic, path=data_dir.rstrip("/"), file_pattern=f"{name}.parquet")
+
+
+def fact_topic(data_dir: str) -> TopicRef:
+    return topic_of(data_dir, RESULT_MESSAGES, FACT_TOPIC)
+
+
+def stats_topic(data_dir: str) -> TopicRef:
+    return topic_of(data_dir, STATS_MESSAGES, STATS_TOPIC)
+
+
+def load_topic(spark: SparkSession, topic: TopicRef) -> DataFrame:
+    """The whole topic, earliest to latest, as a bounded table."""
+    return read_topic(spark, topic)

@@ -186,7 +186,7 @@ def offsets(messages: DataFrame) -> DataFrame:
 
 def topic_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a bounded read or restart of the fact topic covers."""
-    return offsets(athletes.load(spark, data_dir, athletes.RESULT_MESSAGES))
+    return offsets(athletes.load_topic(spark, athletes.fact_topic(data_dir)))
 
 
 TOPIC_OFFSETS_SQL = """
@@ -222,6 +222,6 @@ def dropped(messages: DataFrame, bio: DataFrame) -> DataFrame:
 def dropped_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine of the fact messages the stream silently drops."""
     rows = dropped(
-        athletes.load(spark, data_dir, athletes.RESULT_MESSAGES), athletes.load(spark, data_dir, athletes.BIO)
+        athletes.load_topic(spark, athletes.fact_topic(data_dir)), athletes.load(spark, data_dir, athletes.BIO)
     )
     return quarantine(spark, rows, "messages")

@@ -128,7 +128,7 @@ def approx_top_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     Counting per key with map-side partial aggregation followed by a
     distributed top-k gives exact counts at the cost of one shuffle of
     (key, partial count) pairs; exact counts are within any error bound."""
-    messages = athletes.load(spark, data_dir, athletes.RESULT_MESSAGES)
+    messages = athletes.load_topic(spark, athletes.fact_topic(data_dir))
     keyed = messages.filter(F.col("key").isNotNull()).select(F.col("key").cast("string").alias("key"))
     return top_k_by_count(keyed, "key", 10, "records").select("key", "records")
 
@@ -221,7 +221,7 @@ def database_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report over the result topic: message count and the ten most frequent
     keys, decoded from UTF-8."""
-    messages = athletes.load(spark, data_dir, athletes.STATS_MESSAGES)
+    messages = athletes.load_topic(spark, athletes.stats_topic(data_dir))
     decoded = messages.select(
         F.col("key").cast("string").alias("key"),
         F.col("timestamp").alias("kafka_timestamp"),

@@ -33,7 +33,7 @@ def decode_stats(messages: DataFrame) -> DataFrame:
 
 def decode_stats_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each result-topic record decoded: key, record time and statistics."""
-    return decode_stats(athletes.load(spark, data_dir, athletes.STATS_MESSAGES)).drop("partition", "offset")
+    return decode_stats(athletes.load_topic(spark, athletes.stats_topic(data_dir))).drop("partition", "offset")
 
 
 def latest_from_table(changelog: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def latest_from_topic(messages: DataFrame) -> DataFrame:
 
 def latest_stats_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current answer held in the result topic."""
-    return latest_from_topic(athletes.load(spark, data_dir, athletes.STATS_MESSAGES)).select(*STATS_COLUMNS)
+    return latest_from_topic(athletes.load_topic(spark, athletes.stats_topic(data_dir))).select(*STATS_COLUMNS)
 
 
 def divergence(table_latest: DataFrame, topic_latest: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def sink_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     result table."""
     return divergence(
         latest_from_table(athletes.load(spark, data_dir, athletes.STATS_CHANGELOG)),
-        latest_from_topic(athletes.load(spark, data_dir, athletes.STATS_MESSAGES)),
+        latest_from_topic(athletes.load_topic(spark, athletes.stats_topic(data_dir))),
     )
 
 
@@ -155,7 +155,7 @@ SELECT id, sport, medal_status, sex, country_noc, avg_height, avg_weight, timest
 
 def read_result_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact topic as a bounded table, key and value as text."""
-    messages = athletes.load(spark, data_dir, athletes.RESULT_MESSAGES)
+    messages = athletes.load_topic(spark, athletes.fact_topic(data_dir))
     return messages.select(
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
@@ -172,4 +172,4 @@ def decode_results(messages: DataFrame) -> DataFrame:
 
 def decode_result_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact message's JSON value as typed columns."""
-    return decode_results(athletes.load(spark, data_dir, athletes.RESULT_MESSAGES))
+    return decode_results(athletes.load_topic(spark, athletes.fact_topic(data_dir)))

@@ -51,6 +51,17 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
+def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input that was read as fewer partitions than the cluster has
+    cores (one large Parquet row group, say), so that per-row work after it
+    runs on every core. An input already split at least that finely passes
+    unchanged, with no shuffle."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def parquet_scan(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a Parquet table; naming ``columns`` prunes the scan."""
     df = spark.read.parquet(path)

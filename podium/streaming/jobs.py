@@ -27,11 +27,7 @@ from podium.streaming.replay import publish_once
 
 def fact_topic_of(data_dir: str) -> TopicRef:
     """The fact topic stored as the data folder's ``result_messages`` table."""
-    return TopicRef(
-        name=athletes.FACT_TOPIC,
-        path=data_dir.rstrip("/"),
-        file_pattern=f"{athletes.RESULT_MESSAGES}.parquet",
-    )
+    return athletes.fact_topic(data_dir)
 
 
 @dataclass(frozen=True)
