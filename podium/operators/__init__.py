@@ -1,6 +1,13 @@
 """DataFrame operators shared by the batch lake, the stream and the reports."""
 
-from podium.operators.aggregates import dedup_rows, group_count, grouped_mean, mean_of_means, row_count
+from podium.operators.aggregates import (
+    dedup_rows,
+    group_count,
+    grouped_mean,
+    mean_of_means,
+    mean_of_partials,
+    row_count,
+)
 from podium.operators.changelog import pick_by_order, redelivered_groups
 from podium.operators.columns import (
     clean_string_columns,
@@ -22,6 +29,7 @@ __all__ = [
     "filter_valid_measures",
     "group_count",
     "grouped_mean",
+    "mean_of_partials",
     "join_dimension",
     "map_string_columns",
     "mean_of_means",

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
 from pyspark.sql.types import DecimalType
 
 from podium.functions.measures import SUM_TYPE, exact_decimal
@@ -50,6 +49,31 @@ def grouped_mean(
     return df.groupBy(*keys).agg(*aggs)
 
 
+def mean_of_partials(
+    df: DataFrame,
+    keys: Sequence[str],
+    sums: Mapping[str, Column],
+    rows: Column,
+    precision: int | None = None,
+) -> DataFrame:
+    """Means per group from partial sums.
+
+    Each input row carries, per output column, the exact sum of a measure
+    over the rows it stands for, and ``rows``, how many rows those are. A
+    group's mean is the total of its sums over the total of its rows, so
+    pre-aggregating before a join or a shuffle leaves the means unchanged.
+    Sums are decimals; the quotient keeps 14 places before it is rounded
+    half up to DECIMAL(precision, 2), NULL when it does not fit."""
+    den = F.sum(rows).cast(DecimalType(19, 0))
+    aggs = []
+    for name, total in sums.items():
+        mean = F.sum(total).try_cast(SUM_TYPE) / den
+        if precision is not None:
+            mean = round_to_decimal(mean, precision)
+        aggs.append(mean.alias(name))
+    return df.groupBy(*keys).agg(*aggs)
+
+
 def dedup_rows(df: DataFrame) -> DataFrame:
     """Keep one row of each set of rows equal in every column.
 
