@@ -54,21 +54,24 @@ WHERE NOT ({valid('h')} AND {valid('w')})
 def unmatched(results: DataFrame, bio: DataFrame) -> DataFrame:
     """Results without a valid bio partner, with the reason.
 
-    The bio side is first reduced to one row per id (does any valid row
-    exist), so the left join neither multiplies nor drops results."""
+    Results with a NULL id never need the join and bypass it, so a mass of
+    NULL ids cannot pile into one join partition. The bio side is reduced to
+    one row per id (does any valid row exist) first, so the left join neither
+    multiplies nor drops results."""
     status = (
-        bio.select("athlete_id", is_valid_measure(parse_measure("height")).alias("_vh"),
-                   is_valid_measure(parse_measure("weight")).alias("_vw"))
+        bio.filter(F.col("athlete_id").isNotNull())
+        .select("athlete_id", (is_valid_measure(parse_measure("height"))
+                               & is_valid_measure(parse_measure("weight"))).cast("int").alias("_valid"))
         .groupBy("athlete_id")
-        .agg(F.max((F.col("_vh") & F.col("_vw")).cast("int")).alias("_any_valid"))
+        .agg(F.max("_valid").alias("_any_valid"))
     )
-    joined = results.join(status, "athlete_id", "left")
-    reason = (
-        F.when(F.col("athlete_id").isNull(), F.lit("null_id"))
-        .when(F.col("_any_valid").isNull(), F.lit("unknown_id"))
-        .when(F.col("_any_valid") == 0, F.lit("invalid_measures"))
+    null_ids = results.filter(F.col("athlete_id").isNull()).withColumn("reason", F.lit("null_id"))
+    keyed = results.filter(F.col("athlete_id").isNotNull()).join(status, "athlete_id", "left")
+    reason = F.when(F.col("_any_valid").isNull(), F.lit("unknown_id")).when(
+        F.col("_any_valid") == 0, F.lit("invalid_measures")
     )
-    return joined.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(*results.columns, "reason")
+    missing = keyed.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    return missing.select(*results.columns, "reason").unionByName(null_ids)
 
 
 def unmatched_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,13 +95,17 @@ WHERE r.athlete_id IS NULL OR s.any_valid IS NULL OR s.any_valid = 0
 def conflicting_ids(bio: DataFrame) -> DataFrame:
     """Ids with at least two distinct bio rows: how many versions and rows.
 
-    Identical rows collapse first (with map-side combining), then versions
-    are counted per id, so no id's rows are ever gathered in one task."""
-    versions = bio.groupBy(*bio.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        versions.groupBy("athlete_id")
-        .agg(F.count(F.lit(1)).alias("versions"), F.sum("_n").alias("rows"))
-        .filter(F.col("versions") >= 2)
+    Only ids with two or more rows can conflict. Counting rows per id moves
+    just (id, count) pairs; the whole rows of the repeated ids are then
+    picked with a semi join (broadcast when adaptive execution sees the id
+    list is small) and only those are compared column by column, so the
+    long text columns of the other rows never cross the network."""
+    per_id = bio.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("rows"))
+    repeated = per_id.filter(F.col("rows") >= 2)
+    candidates = bio.join(repeated.select("athlete_id"), "athlete_id", "left_semi")
+    versions = candidates.dropDuplicates().groupBy("athlete_id").agg(F.count(F.lit(1)).alias("versions"))
+    return versions.filter(F.col("versions") >= 2).join(repeated, "athlete_id").select(
+        "athlete_id", "versions", "rows"
     )
 
 
@@ -200,23 +207,24 @@ def dropped(messages: DataFrame, bio: DataFrame) -> DataFrame:
     """Fact messages that never reach the aggregation, with the first reason
     that applies: 'unparsed', 'no_athlete_id' or 'no_valid_bio'.
 
-    The valid ids are reduced to one row each before the left join, so every
-    message appears once."""
+    Messages without an id are classified without the join; the rest are
+    anti-joined to the distinct valid ids, so every message appears once."""
     decoded = messages.select(
         "topic", "partition", "offset",
         is_json_object("value").alias("_object"),
         decode_json("value", RESULT_MESSAGE_SCHEMA).getField("athlete_id").alias("athlete_id"),
     )
-    valid_ids = valid_dimension(bio).select("athlete_id").distinct().withColumn("_known", F.lit(True))
-    joined = decoded.join(valid_ids, "athlete_id", "left")
-    reason = (
-        F.when(~F.col("_object"), F.lit("unparsed"))
-        .when(F.col("athlete_id").isNull(), F.lit("no_athlete_id"))
-        .when(F.col("_known").isNull(), F.lit("no_valid_bio"))
+    no_id = decoded.filter(~F.col("_object") | F.col("athlete_id").isNull()).select(
+        "topic", "partition", "offset",
+        F.when(~F.col("_object"), F.lit("unparsed")).otherwise(F.lit("no_athlete_id")).alias("reason"),
     )
-    return joined.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", "reason"
+    valid_ids = valid_dimension(bio).select("athlete_id").distinct()
+    unknown = (
+        decoded.filter(F.col("_object") & F.col("athlete_id").isNotNull())
+        .join(valid_ids, "athlete_id", "left_anti")
+        .select("topic", "partition", "offset", F.lit("no_valid_bio").alias("reason"))
     )
+    return no_id.unionByName(unknown)
 
 
 def dropped_messages(spark: SparkSession, data_dir: str) -> DataFrame:
