@@ -15,7 +15,8 @@ from podium.functions.text import strip_characters
 from podium.operators.filters import failed_measures
 from podium.plans import athletes
 from podium.plans.enrich import valid_dimension
-from podium.plans.sql_parts import BIO_COLUMNS, RESULT_COLUMNS, clean, parse, valid
+from podium.plans.enrich import VALID_BIO_DIMENSION_SQL
+from podium.plans.sql_parts import BIO_COLUMNS, DECODED_RESULTS, RESULT_COLUMNS, clean, parse, valid
 from podium.session import fresh_folder
 
 
@@ -233,3 +234,11 @@ def dropped_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         athletes.load_topic(spark, athletes.fact_topic(data_dir)), athletes.load(spark, data_dir, athletes.BIO)
     )
     return quarantine(spark, rows, "messages")
+
+
+DROPPED_MESSAGES_SQL = f"""
+SELECT topic, partition, "offset",
+  CASE WHEN o IS NULL THEN 'unparsed' WHEN athlete_id IS NULL THEN 'no_athlete_id' ELSE 'no_valid_bio' END AS reason
+FROM {DECODED_RESULTS}
+WHERE o IS NULL OR athlete_id IS NULL OR athlete_id NOT IN (SELECT athlete_id FROM ({VALID_BIO_DIMENSION_SQL}))
+"""

@@ -122,14 +122,14 @@ def results_bio_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select(*RESULT_COLUMNS, "sex", "height", "weight")
 
 
-_VALID_DIM_CTE = f"""dim AS (
+STREAM_DIM_CTE = f"""dim AS (
   SELECT athlete_id, sex, h AS height, w AS weight, h6, w6 FROM (
     SELECT athlete_id, sex, {parse('height')} AS h, {parse('weight')} AS w,
            {micro('height')} AS h6, {micro('weight')} AS w6 FROM athlete_bio)
   WHERE {valid('h')} AND {valid('w')})"""
 
 RESULTS_BIO_JOIN_SQL = f"""
-WITH {_VALID_DIM_CTE}
+WITH {STREAM_DIM_CTE}
 SELECT r.*, dim.sex, dim.height, dim.weight FROM athlete_event_results r JOIN dim USING (athlete_id)
 """
 
@@ -149,7 +149,7 @@ def results_stats_uncleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL: the stream's final means, without the processing time.
 STREAM_MEANS_SQL = f"""
-WITH {_VALID_DIM_CTE}
+WITH {STREAM_DIM_CTE}
 SELECT sport, {label_sql('medal')} AS medal_status, sex, country_noc,
        {cents_mean('SUM(h6)', 'COUNT(*)', 5)} AS avg_height,
        {cents_mean('SUM(w6)', 'COUNT(*)', 5)} AS avg_weight

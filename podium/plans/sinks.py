@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from podium.functions.messages import RESULT_MESSAGE_SCHEMA, STATS_MESSAGE_SCHEMA, decode_json
 from podium.operators.changelog import pick_by_order, redelivered_groups
 from podium.plans import athletes
+from podium.plans.sql_parts import DECODED_RESULTS, DECODED_STATS
 
 GROUP_KEYS = ["sport", "medal_status", "sex", "country_noc"]
 CHANGELOG_COLUMNS = ["id", *GROUP_KEYS, "avg_height", "avg_weight", "timestamp", "created_at"]
@@ -173,3 +174,41 @@ def decode_results(messages: DataFrame) -> DataFrame:
 def decode_result_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact message's JSON value as typed columns."""
     return decode_results(athletes.load_topic(spark, athletes.fact_topic(data_dir)))
+
+
+READ_RESULT_TOPIC_SQL = """
+SELECT decode(key) AS key, decode(value) AS value, topic, partition, "offset", timestamp FROM result_messages
+"""
+
+DECODE_RESULT_MESSAGES_SQL = f"""
+SELECT athlete_id, sport, medal, country_noc, event, year FROM {DECODED_RESULTS}
+"""
+
+DECODE_STATS_MESSAGES_SQL = f"""
+SELECT key, kafka_timestamp, sport, medal_status, sex, country_noc, avg_height, avg_weight, timestamp
+FROM {DECODED_STATS}
+"""
+
+LATEST_STATS_FROM_TOPIC_SQL = f"""
+SELECT sport, medal_status, sex, country_noc, avg_height, avg_weight, timestamp FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY sport, medal_status, sex, country_noc
+                               ORDER BY timestamp DESC, kafka_timestamp DESC, partition DESC, "offset" DESC) AS rn
+  FROM {DECODED_STATS}
+  WHERE sport IS NOT NULL AND medal_status IS NOT NULL AND sex IS NOT NULL AND country_noc IS NOT NULL
+    AND timestamp IS NOT NULL) WHERE rn = 1
+"""
+
+SINK_DIVERGENCE_SQL = f"""
+WITH t AS ({LATEST_STATS_PER_GROUP_SQL}), p AS ({LATEST_STATS_FROM_TOPIC_SQL})
+SELECT COALESCE(t.sport, p.sport) AS sport, COALESCE(t.medal_status, p.medal_status) AS medal_status,
+       COALESCE(t.sex, p.sex) AS sex, COALESCE(t.country_noc, p.country_noc) AS country_noc,
+       t.timestamp AS table_timestamp, date_trunc('second', p.timestamp) AS topic_timestamp,
+       t.avg_height AS table_avg_height, p.avg_height AS topic_avg_height
+FROM t FULL OUTER JOIN p
+  ON t.sport IS NOT DISTINCT FROM p.sport AND t.medal_status IS NOT DISTINCT FROM p.medal_status
+ AND t.sex IS NOT DISTINCT FROM p.sex AND t.country_noc IS NOT DISTINCT FROM p.country_noc
+WHERE t.sport IS NULL AND t.medal_status IS NULL AND t.sex IS NULL AND t.country_noc IS NULL
+   OR p.sport IS NULL AND p.medal_status IS NULL AND p.sex IS NULL AND p.country_noc IS NULL
+   OR t.timestamp IS DISTINCT FROM date_trunc('second', p.timestamp)
+   OR t.avg_height IS DISTINCT FROM p.avg_height OR t.avg_weight IS DISTINCT FROM p.avg_weight
+"""
