@@ -18,6 +18,7 @@ from podium.operators.filters import filter_present_measures, filter_valid_measu
 from podium.operators.joins import join_dimension
 from podium.plans import athletes
 from podium.plans.sql_parts import (
+    DECODED_RESULTS,
     RESULT_COLUMNS,
     RESULT_TEXT,
     cents_mean,
@@ -157,3 +158,15 @@ FROM athlete_event_results JOIN dim USING (athlete_id)
 GROUP BY ALL
 """
 
+
+
+# Reference SQL: the stream's final means over the fact topic (records
+# decoded with the fixed schema), without the processing time.
+TOPIC_STREAM_MEANS_SQL = f"""
+WITH {STREAM_DIM_CTE}
+SELECT r.sport, {label_sql('r.medal')} AS medal_status, dim.sex, r.country_noc,
+       {cents_mean('SUM(dim.h6)', 'COUNT(*)', 5)} AS avg_height,
+       {cents_mean('SUM(dim.w6)', 'COUNT(*)', 5)} AS avg_weight
+FROM {DECODED_RESULTS} r JOIN dim ON r.athlete_id = dim.athlete_id
+GROUP BY ALL
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from podium.functions.messages import RESULT_MESSAGE_SCHEMA, STATS_MESSAGE_SCHEMA, decode_json
 from podium.operators.changelog import pick_by_order, redelivered_groups
 from podium.plans import athletes
+from podium.plans.enrich import TOPIC_STREAM_MEANS_SQL, uncleaned_stats
 from podium.plans.sql_parts import DECODED_RESULTS, DECODED_STATS
 
 GROUP_KEYS = ["sport", "medal_status", "sex", "country_noc"]
@@ -212,3 +213,71 @@ WHERE t.sport IS NULL AND t.medal_status IS NULL AND t.sex IS NULL AND t.country
    OR t.timestamp IS DISTINCT FROM date_trunc('second', p.timestamp)
    OR t.avg_height IS DISTINCT FROM p.avg_height OR t.avg_weight IS DISTINCT FROM p.avg_weight
 """
+
+
+def reconcile(table_latest: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Groups whose delivered answer differs from a recomputation: present
+    on one side only, or with different means. Both sides hold one row per
+    group, so the full outer join is one-to-one."""
+    t = table_latest.select(
+        *GROUP_KEYS,
+        F.col("avg_height").alias("table_avg_height"),
+        F.col("avg_weight").alias("table_avg_weight"),
+        F.lit(True).alias("_in_table"),
+    )
+    b = recomputed.select(
+        *[F.col(k).alias(f"_b_{k}") for k in GROUP_KEYS],
+        F.col("avg_height").alias("batch_avg_height"),
+        F.col("avg_weight").alias("batch_avg_weight"),
+        F.lit(True).alias("_in_batch"),
+    )
+    cond = None
+    for k in GROUP_KEYS:
+        c = t[k].eqNullSafe(b[f"_b_{k}"])
+        cond = c if cond is None else cond & c
+    status = (
+        F.when(F.col("_in_batch").isNull(), F.lit("only_table"))
+        .when(F.col("_in_table").isNull(), F.lit("only_batch"))
+        .when(
+            ~F.col("table_avg_height").eqNullSafe(F.col("batch_avg_height"))
+            | ~F.col("table_avg_weight").eqNullSafe(F.col("batch_avg_weight")),
+            F.lit("differs"),
+        )
+    )
+    return (
+        t.join(b, cond, "full_outer")
+        .withColumn("status", status)
+        .filter(F.col("status").isNotNull())
+        .select(
+            *[F.coalesce(F.col(k), F.col(f"_b_{k}")).alias(k) for k in GROUP_KEYS],
+            "table_avg_height", "batch_avg_height", "table_avg_weight", "batch_avg_weight", "status",
+        )
+    )
+
+
+def stats_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups whose current answer in the result table differs from the
+    stream's statistics recomputed in batch over the whole fact topic."""
+    messages = athletes.load_topic(spark, athletes.fact_topic(data_dir))
+    recomputed = uncleaned_stats(decode_results(messages), athletes.load(spark, data_dir, athletes.BIO))
+    changelog = athletes.load(spark, data_dir, athletes.STATS_CHANGELOG)
+    return reconcile(latest_from_table(changelog), recomputed)
+
+
+STATS_RECONCILIATION_SQL = f"""
+WITH t AS (SELECT *, TRUE AS present FROM ({LATEST_STATS_PER_GROUP_SQL})),
+b AS (SELECT *, TRUE AS present FROM ({TOPIC_STREAM_MEANS_SQL}))
+SELECT * FROM (
+  SELECT COALESCE(t.sport, b.sport) AS sport, COALESCE(t.medal_status, b.medal_status) AS medal_status,
+         COALESCE(t.sex, b.sex) AS sex, COALESCE(t.country_noc, b.country_noc) AS country_noc,
+         t.avg_height AS table_avg_height, b.avg_height AS batch_avg_height,
+         t.avg_weight AS table_avg_weight, b.avg_weight AS batch_avg_weight,
+         CASE WHEN b.present IS NULL THEN 'only_table'
+              WHEN t.present IS NULL THEN 'only_batch'
+              WHEN t.avg_height IS DISTINCT FROM b.avg_height OR t.avg_weight IS DISTINCT FROM b.avg_weight THEN 'differs'
+         END AS status
+  FROM t FULL OUTER JOIN b
+    ON t.sport IS NOT DISTINCT FROM b.sport AND t.medal_status IS NOT DISTINCT FROM b.medal_status
+   AND t.sex IS NOT DISTINCT FROM b.sex AND t.country_noc IS NOT DISTINCT FROM b.country_noc)
+WHERE status IS NOT NULL
+"""

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.plans import athletes
-from podium.plans.enrich import STREAM_DIM_CTE
-from podium.plans.sql_parts import DECODED_RESULTS, cents_mean, default_label
+from podium.plans.enrich import STREAM_DIM_CTE, TOPIC_STREAM_MEANS_SQL
+from podium.plans.sql_parts import DECODED_RESULTS
 from podium.session import fresh_folder
 from podium.sources.tables import TableRef
 from podium.sources.topics import TopicRef
@@ -131,11 +131,4 @@ FROM {DECODED_RESULTS} r JOIN dim ON r.athlete_id = dim.athlete_id
 
 # Reference SQL: the stream's final means over the fact topic, without the
 # processing time.
-STREAM_MESSAGE_MEANS_SQL = f"""
-WITH {STREAM_DIM_CTE}
-SELECT r.sport, {default_label('r.medal')} AS medal_status, dim.sex, r.country_noc,
-       {cents_mean('SUM(dim.h6)', 'COUNT(*)', 5)} AS avg_height,
-       {cents_mean('SUM(dim.w6)', 'COUNT(*)', 5)} AS avg_weight
-FROM {DECODED_RESULTS} r JOIN dim ON r.athlete_id = dim.athlete_id
-GROUP BY ALL
-"""
+STREAM_MESSAGE_MEANS_SQL = TOPIC_STREAM_MEANS_SQL

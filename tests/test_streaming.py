@@ -84,3 +84,30 @@ def test_running_means_across_restart(spark, tmp_path):
         (r.sport, r.avg_height) for r in latest_delivered(table).collect()
     }
     assert latest == {("Rowing", Decimal("181.67")), ("Ski Jumping", Decimal("165.00"))}
+
+
+def test_failed_table_write_is_retried_after_restart(spark, tmp_path):
+    import os
+
+    import pytest
+
+    bio = spark.createDataFrame([(1, "M", "180", "75")], "athlete_id bigint, sex string, height string, weight string")
+    dim = snapshot_dimension(spark, bio, str(tmp_path / "dim"))
+    topic = TopicRef(name="athlete_event_results", path=str(tmp_path / "topic"))
+    table_path = tmp_path / "out_table"
+    sinks = StreamSinks(
+        topic=TopicRef(name="enriched_athlete_data", path=str(tmp_path / "out_topic")),
+        table=TableRef(path=str(table_path)),
+    )
+    checkpoint = str(tmp_path / "checkpoint")
+    write_batch(spark, topic.path, 0, BATCHES[0][:1])
+    # A plain file where the table folder belongs makes the table write fail.
+    table_path.write_text("not a folder")
+    with pytest.raises(Exception):
+        run(spark, topic, dim, sinks, checkpoint)
+    assert spark.read.parquet(sinks.topic.path).count() == 1
+    os.remove(table_path)
+    run(spark, topic, dim, sinks, checkpoint)
+    table = spark.read.parquet(sinks.table.path)
+    assert [(r.batch_id, r.sport, r.avg_height) for r in table.collect()] == [(0, "Rowing", Decimal("180.00"))]
+    assert spark.read.parquet(sinks.topic.path).count() == 2
