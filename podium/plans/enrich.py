@@ -8,7 +8,6 @@ applied to bounded tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from podium.functions.labels import default_label
 from podium.functions.measures import parse_measure

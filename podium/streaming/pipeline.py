@@ -123,13 +123,19 @@ def start_stats_stream(
     interval: str = DEFAULT_TRIGGER,
     max_per_trigger: int | None = None,
     starting_offsets: str = "earliest",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the statistics stream, checkpointed in ``checkpoint``.
 
     Without a checkpoint it starts at ``starting_offsets``; with one it
     resumes. It triggers every ``interval``, or with ``available_now``
     processes what is available (in as many triggers as ``max_per_trigger``
-    needs) and stops."""
+    needs) and stops.
+
+    The state holds one entry per group, so it stays small however much data
+    flows; ``state_partitions`` sizes it independently of the batch shuffle
+    setting. The count is recorded in a new checkpoint and kept on restart;
+    the session's own setting is left as it was."""
     stats = stats_stream(spark, source, dim, spec, starting_offsets, max_per_trigger)
     writer = (
         stats.writeStream.outputMode("update")
@@ -137,7 +143,14 @@ def start_stats_stream(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def latest_delivered(changelog: DataFrame, spec: StatsSpec = STREAM_SPEC) -> DataFrame:

@@ -111,3 +111,22 @@ def test_failed_table_write_is_retried_after_restart(spark, tmp_path):
     table = spark.read.parquet(sinks.table.path)
     assert [(r.batch_id, r.sport, r.avg_height) for r in table.collect()] == [(0, "Rowing", Decimal("180.00"))]
     assert spark.read.parquet(sinks.topic.path).count() == 2
+
+
+def test_state_partitions_leave_session_setting(spark, tmp_path):
+    bio = spark.createDataFrame([(1, "M", "180", "75")], "athlete_id bigint, sex string, height string, weight string")
+    dim = snapshot_dimension(spark, bio, str(tmp_path / "dim"))
+    topic = TopicRef(name="athlete_event_results", path=str(tmp_path / "topic"))
+    write_batch(spark, topic.path, 0, BATCHES[0][:1])
+    sinks = StreamSinks(
+        topic=TopicRef(name="enriched_athlete_data", path=str(tmp_path / "out_topic")),
+        table=TableRef(path=str(tmp_path / "out_table")),
+    )
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = start_stats_stream(spark, topic, dim, sinks, str(tmp_path / "cp"), available_now=True, state_partitions=2)
+    query.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    state = query.lastProgress["stateOperators"][0]
+    assert state["numRowsTotal"] == 1
+    assert state["numShufflePartitions"] == 2
+    assert spark.read.parquet(sinks.table.path).count() == 1
