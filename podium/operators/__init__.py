@@ -17,7 +17,7 @@ from podium.operators.columns import (
     stamp_time,
 )
 from podium.operators.filters import failed_measures, filter_present_measures, filter_valid_measures
-from podium.operators.joins import join_dimension
+from podium.operators.joins import join_dimension, left_join_spread_nulls
 from podium.operators.ranking import preview_rows, sort_by_count, sort_limit, top_k_by_count
 
 __all__ = [
@@ -31,6 +31,7 @@ __all__ = [
     "grouped_mean",
     "mean_of_partials",
     "join_dimension",
+    "left_join_spread_nulls",
     "map_string_columns",
     "mean_of_means",
     "pick_by_order",

@@ -39,3 +39,20 @@ def join_dimension(
             cond = cond & F.col(k).isNotNull()
         facts = facts.filter(cond)
     return facts.join(dim, on=keys, how=how)
+
+
+def left_join_spread_nulls(left: DataFrame, right: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Left outer (or anti) equi-join on one integral key, with rows whose
+    key is NULL spread across partitions.
+
+    A NULL key can never match, yet a shuffle would send every such row to
+    the one partition NULL hashes to. Here those rows join on a hash of the
+    whole row instead, together with a flag that the right side never
+    carries, so they spread evenly, still never match, and the left side is
+    scanned once."""
+    flag, join_key = "_key_missing", "_join_key"
+    salted = left.withColumns(
+        {flag: F.col(key).isNull(), join_key: F.coalesce(F.col(key).cast("bigint"), F.xxhash64(*left.columns))}
+    )
+    keyed = right.withColumns({flag: F.lit(False), join_key: F.col(key).cast("bigint")}).drop(key)
+    return salted.join(keyed, [join_key, flag], how).drop(join_key, flag)

@@ -13,6 +13,7 @@ from podium.functions.measures import is_valid_measure, parse_measure
 from podium.functions.messages import RESULT_MESSAGE_SCHEMA, decode_json, is_json_object
 from podium.functions.text import strip_characters
 from podium.operators.filters import failed_measures
+from podium.operators.joins import left_join_spread_nulls
 from podium.plans import athletes
 from podium.plans.enrich import valid_dimension
 from podium.plans.enrich import VALID_BIO_DIMENSION_SQL
@@ -55,10 +56,9 @@ WHERE NOT ({valid('h')} AND {valid('w')})
 def unmatched(results: DataFrame, bio: DataFrame) -> DataFrame:
     """Results without a valid bio partner, with the reason.
 
-    Results with a NULL id never need the join and bypass it, so a mass of
-    NULL ids cannot pile into one join partition. The bio side is reduced to
-    one row per id (does any valid row exist) first, so the left join neither
-    multiplies nor drops results."""
+    The bio side is reduced to one row per id (does any valid row exist), so
+    the left join neither multiplies nor drops results; NULL ids are spread
+    instead of piling into one join partition."""
     status = (
         bio.filter(F.col("athlete_id").isNotNull())
         .select("athlete_id", (is_valid_measure(parse_measure("height"))
@@ -66,13 +66,13 @@ def unmatched(results: DataFrame, bio: DataFrame) -> DataFrame:
         .groupBy("athlete_id")
         .agg(F.max("_valid").alias("_any_valid"))
     )
-    null_ids = results.filter(F.col("athlete_id").isNull()).withColumn("reason", F.lit("null_id"))
-    keyed = results.filter(F.col("athlete_id").isNotNull()).join(status, "athlete_id", "left")
-    reason = F.when(F.col("_any_valid").isNull(), F.lit("unknown_id")).when(
-        F.col("_any_valid") == 0, F.lit("invalid_measures")
+    joined = left_join_spread_nulls(results, status, "athlete_id")
+    reason = (
+        F.when(F.col("athlete_id").isNull(), F.lit("null_id"))
+        .when(F.col("_any_valid").isNull(), F.lit("unknown_id"))
+        .when(F.col("_any_valid") == 0, F.lit("invalid_measures"))
     )
-    missing = keyed.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-    return missing.select(*results.columns, "reason").unionByName(null_ids)
+    return joined.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(*results.columns, "reason")
 
 
 def unmatched_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,24 +208,24 @@ def dropped(messages: DataFrame, bio: DataFrame) -> DataFrame:
     """Fact messages that never reach the aggregation, with the first reason
     that applies: 'unparsed', 'no_athlete_id' or 'no_valid_bio'.
 
-    Messages without an id are classified without the join; the rest are
-    anti-joined to the distinct valid ids, so every message appears once."""
+    The valid ids are reduced to one row each before the left join, so every
+    message appears once; messages without an id are spread, not piled into
+    one join partition."""
     decoded = messages.select(
         "topic", "partition", "offset",
         is_json_object("value").alias("_object"),
         decode_json("value", RESULT_MESSAGE_SCHEMA).getField("athlete_id").alias("athlete_id"),
     )
-    no_id = decoded.filter(~F.col("_object") | F.col("athlete_id").isNull()).select(
-        "topic", "partition", "offset",
-        F.when(~F.col("_object"), F.lit("unparsed")).otherwise(F.lit("no_athlete_id")).alias("reason"),
+    valid_ids = valid_dimension(bio).select("athlete_id").distinct().withColumn("_known", F.lit(True))
+    joined = left_join_spread_nulls(decoded, valid_ids, "athlete_id")
+    reason = (
+        F.when(~F.col("_object"), F.lit("unparsed"))
+        .when(F.col("athlete_id").isNull(), F.lit("no_athlete_id"))
+        .when(F.col("_known").isNull(), F.lit("no_valid_bio"))
     )
-    valid_ids = valid_dimension(bio).select("athlete_id").distinct()
-    unknown = (
-        decoded.filter(F.col("_object") & F.col("athlete_id").isNotNull())
-        .join(valid_ids, "athlete_id", "left_anti")
-        .select("topic", "partition", "offset", F.lit("no_valid_bio").alias("reason"))
+    return joined.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
+        "topic", "partition", "offset", "reason"
     )
-    return no_id.unionByName(unknown)
 
 
 def dropped_messages(spark: SparkSession, data_dir: str) -> DataFrame:
