@@ -147,7 +147,7 @@ def results_stats_uncleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL: the stream's final means, without the processing time.
+# Expected result in SQL: the stream's final means, without the processing time.
 STREAM_MEANS_SQL = f"""
 WITH {STREAM_DIM_CTE}
 SELECT sport, {label_sql('medal')} AS medal_status, sex, country_noc,
@@ -159,7 +159,7 @@ GROUP BY ALL
 
 
 
-# Reference SQL: the stream's final means over the fact topic (records
+# Expected result in SQL: the stream's final means over the fact topic (records
 # decoded with the fixed schema), without the processing time.
 TOPIC_STREAM_MEANS_SQL = f"""
 WITH {STREAM_DIM_CTE}

@@ -129,6 +129,6 @@ SELECT r.athlete_id, r.sport, r.medal, r.country_noc, r.event, r.year, dim.sex,
 FROM {DECODED_RESULTS} r JOIN dim ON r.athlete_id = dim.athlete_id
 """
 
-# Reference SQL: the stream's final means over the fact topic, without the
+# Expected result in SQL: the stream's final means over the fact topic, without the
 # processing time.
 STREAM_MESSAGE_MEANS_SQL = TOPIC_STREAM_MEANS_SQL

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.functions.messages import encode_message
+from podium.sources.files import ensure_parallelism
 from podium.sources.topics import TopicRef, publish
 
 log = logging.getLogger(__name__)
@@ -14,8 +15,11 @@ log = logging.getLogger(__name__)
 
 def table_to_topic(df: DataFrame, topic: TopicRef, key: str) -> DataFrame:
     """Publish every row of ``df`` as a message keyed by ``key`` whose value
-    is the whole row as JSON; returns the messages that were published."""
-    messages = encode_message(df, key)
+    is the whole row as JSON; returns the messages that were published.
+
+    A table read as fewer splits than the cluster has cores is spread first,
+    so encoding and producing run on every core."""
+    messages = encode_message(ensure_parallelism(df), key)
     publish(messages, topic)
     return messages
 
