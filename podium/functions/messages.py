@@ -55,14 +55,47 @@ def encode_message(df: DataFrame, key: str, columns: Sequence[str] | None = None
     )
 
 
+# JSON value kinds accepted for each column type, as Spark's VARIANT type
+# names them. Anything else (a quoted number in a numeric field, a number in
+# a text or time field, an array, an object) gives NULL for that field.
+_WHOLE_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+
+
+def _kind_accepted(kind: Column, data_type) -> Column:
+    if isinstance(data_type, (LongType, IntegerType)):
+        return kind.isin(*_WHOLE_KINDS)
+    if isinstance(data_type, DecimalType):
+        return kind.isin(*_WHOLE_KINDS, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+    if isinstance(data_type, (StringType, TimestampType)):
+        return kind == "STRING"
+    return kind.isNotNull()
+
+
 def decode_json(value: Column | str, schema: StructType) -> Column:
     """Parse a message value (bytes or text) as a JSON object with a fixed
-    schema. Field names match case-sensitively; unknown fields are ignored; a
-    field of the wrong JSON type is NULL on its own; a value that is not a
-    JSON object gives NULL in every field."""
-    return F.from_json(as_column(value).cast("string"), schema)
+    schema, strictly.
+
+    Field names match case-sensitively and unknown fields are ignored. Each
+    field must hold the JSON kind its type expects: whole numbers for integer
+    columns, numbers for decimals (rounded half up; NULL when too large), text
+    for text columns and for ISO-8601 times. A field of another kind, or one
+    out of range, is NULL on its own. A value that is not a JSON object gives
+    NULL in every field.
+
+    The value is parsed once into Spark's VARIANT type, which keeps each
+    field's JSON kind, so the check costs no second parse."""
+    parsed = F.try_parse_json(as_column(value).cast("string"))
+    obj = F.when(F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
+    fields = []
+    for f in schema.fields:
+        path = f"$.{f.name}"
+        kind = F.schema_of_variant(F.variant_get(obj, path, "variant"))
+        typed = F.try_variant_get(obj, path, f.dataType.simpleString())
+        fields.append(F.when(_kind_accepted(kind, f.dataType), typed).alias(f.name))
+    return F.struct(*fields)
 
 
 def is_json_object(value: Column | str) -> Column:
-    """True when the value parses as one complete JSON object."""
-    return F.json_object_keys(as_column(value).cast("string")).isNotNull()
+    """True when the value parses as one JSON object."""
+    parsed = F.try_parse_json(as_column(value).cast("string"))
+    return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))

@@ -83,27 +83,36 @@ def test_decode_result_message(spark):
         "not json",
         None,
         '{"athlete_id":5000000000,"Sport":"x","extra":true}',
+        '{"athlete_id":1.5,"sport":7,"year":99999999999}',
+        "[1, 2]",
     ]
     df = one_column(spark, values)
     rows = df.select(decode_json("v", RESULT_MESSAGE_SCHEMA).alias("m"), is_json_object("v").alias("o")).collect()
     ids = [r.m.athlete_id if r.m else None for r in rows]
     sports = [r.m.sport if r.m else None for r in rows]
-    assert ids == [1, None, None, None, None, 5000000000]
-    assert sports == ["Rowing", "Rowing", None, None, None, None]
-    assert [r.o for r in rows] == [True, True, False, False, False, True]
+    assert ids == [1, None, None, None, None, 5000000000, None, None]
+    assert sports == ["Rowing", "Rowing", None, None, None, None, None, None]
+    assert [r.m.year for r in rows] == [2000, None, None, None, None, None, None, None]
+    assert [r.o for r in rows] == [True, True, False, False, False, True, True, False]
 
 
 def test_decode_stats_message_decimals_and_time(spark):
     values = [
         '{"sport":"Judo","avg_height":181.666,"avg_weight":1000.0,"timestamp":"2026-03-02T10:00:00.123Z"}',
-        '{"sport":"Judo","avg_height":"12.5"}',
+        '{"sport":"Judo","avg_height":"12.5","avg_weight":80,"timestamp":1700000000}',
+        '{"sport":5,"avg_height":true,"avg_weight":1e2,"timestamp":"not a time"}',
     ]
     df = one_column(spark, values)
     rows = df.select(decode_json("v", STATS_MESSAGE_SCHEMA).alias("m")).select("m.*").collect()
     assert rows[0].avg_height == Decimal("181.67")
     assert rows[0].avg_weight is None
     assert rows[0].timestamp is not None
-    assert rows[1].sport == "Judo"
+    assert (rows[1].sport, rows[1].avg_height, rows[1].avg_weight, rows[1].timestamp) == (
+        "Judo", None, Decimal("80.00"), None
+    )
+    assert (rows[2].sport, rows[2].avg_height, rows[2].avg_weight, rows[2].timestamp) == (
+        None, None, Decimal("100.00"), None
+    )
 
 
 def test_encode_message_round_trip(spark):
