@@ -116,7 +116,7 @@ def conflicting_bio_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONFLICTING_BIO_IDS_SQL = f"""
-SELECT athlete_id, COUNT(*) AS versions, SUM(n) AS rows
+SELECT athlete_id, COUNT(*) AS versions, CAST(SUM(n) AS BIGINT) AS rows
 FROM (SELECT {', '.join(BIO_COLUMNS)}, COUNT(*) AS n FROM athlete_bio GROUP BY ALL)
 GROUP BY athlete_id HAVING COUNT(*) >= 2
 """
@@ -147,7 +147,7 @@ def cleaning_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLEANING_COLLISIONS_SQL = " UNION ALL ".join(
-    f"""SELECT '{c}' AS column_name, cleaned, COUNT(*) AS raw_values, SUM(n) AS results FROM (
+    f"""SELECT '{c}' AS column_name, cleaned, COUNT(*) AS raw_values, CAST(SUM(n) AS BIGINT) AS results FROM (
   SELECT {clean(c)} AS cleaned, COUNT(*) AS n FROM athlete_event_results WHERE {c} IS NOT NULL GROUP BY {c})
   GROUP BY cleaned HAVING COUNT(*) >= 2"""
     for c in COLLISION_COLUMNS
