@@ -1,8 +1,8 @@
 """Command line: run the lake, the statistics stream or a named query.
 
     python -m podium lake --bio BIO.csv --results RESULTS.csv --lake ROOT
-    python -m podium stream --bootstrap HOST:9092 --checkpoint DIR --bio-parquet PATH \\
-        --jdbc-url URL [--jdbc-user U --jdbc-password P]
+    python -m podium stream --bootstrap HOST:9092 --checkpoint DIR --jdbc-url URL \\
+        --bio-jdbc-table athlete_bio [--jdbc-user U --jdbc-password P]
     python -m podium query NAME --data-dir DIR [--output PATH] [--show N]
 """
 
@@ -39,22 +39,32 @@ def _run_lake(spark: SparkSession, args) -> int:
 
 def _run_stream(spark: SparkSession, args) -> int:
     from podium.sources.jdbc import JdbcTable
-    from podium.sources.tables import TableRef
+    from podium.sources.tables import TableRef, read_table
     from podium.sources.topics import TopicRef
     from podium.streaming import StreamSinks, snapshot_dimension, start_stats_stream
 
-    if args.bootstrap:
-        facts = TopicRef(args.fact_topic, bootstrap_servers=args.bootstrap)
-        out = TopicRef(args.stats_topic, bootstrap_servers=args.bootstrap)
+    props = {k: v for k, v in (("user", args.jdbc_user), ("password", args.jdbc_password)) if v}
+    if args.bio_jdbc_table and args.jdbc_url:
+        bio = read_table(spark, TableRef(jdbc=JdbcTable(args.jdbc_url, args.bio_jdbc_table, props)))
+    elif args.bio_parquet:
+        bio = spark.read.parquet(args.bio_parquet)
     else:
-        facts = TopicRef(args.fact_topic, path=args.fact_path)
-        out = TopicRef(args.stats_topic, path=args.stats_path)
-    if args.jdbc_url:
-        props = {k: v for k, v in (("user", args.jdbc_user), ("password", args.jdbc_password)) if v}
-        table = TableRef(jdbc=JdbcTable(args.jdbc_url, args.stats_table, props))
-    else:
-        table = TableRef(path=args.table_path)
-    bio = spark.read.parquet(args.bio_parquet)
+        logging.error("name the dimension with --bio-parquet, or --bio-jdbc-table and --jdbc-url")
+        return 2
+    try:
+        if args.bootstrap:
+            facts = TopicRef(args.fact_topic, bootstrap_servers=args.bootstrap)
+            out = TopicRef(args.stats_topic, bootstrap_servers=args.bootstrap)
+        else:
+            facts = TopicRef(args.fact_topic, path=args.fact_path, file_pattern=args.fact_pattern)
+            out = TopicRef(args.stats_topic, path=args.stats_path)
+        if args.jdbc_url:
+            table = TableRef(jdbc=JdbcTable(args.jdbc_url, args.stats_table, props))
+        else:
+            table = TableRef(path=args.table_path)
+    except ValueError as exc:
+        logging.error("%s: give --bootstrap or the topic folders, and --jdbc-url or --table-path", exc)
+        return 2
     dim = snapshot_dimension(spark, bio, f"{args.checkpoint.rstrip('/')}-dimension")
     query = start_stats_stream(
         spark, facts, dim, StreamSinks(out, table), args.checkpoint,
@@ -91,11 +101,13 @@ def main(argv: list[str] | None = None) -> int:
 
     stream = sub.add_parser("stream", help="running statistics from the fact topic")
     stream.add_argument("--checkpoint", required=True, help="shared checkpoint folder of this stream")
-    stream.add_argument("--bio-parquet", required=True, help="athlete bio table as Parquet")
+    stream.add_argument("--bio-parquet", help="athlete bio table as Parquet")
+    stream.add_argument("--bio-jdbc-table", help="athlete bio table in the --jdbc-url database")
     stream.add_argument("--bootstrap", help="Kafka bootstrap servers; file topics when omitted")
     stream.add_argument("--fact-topic", default="athlete_event_results")
     stream.add_argument("--stats-topic", default="enriched_athlete_data")
     stream.add_argument("--fact-path", help="folder of the fact topic's files")
+    stream.add_argument("--fact-pattern", help="file name pattern of the fact topic's files in --fact-path")
     stream.add_argument("--stats-path", help="folder of the result topic's files")
     stream.add_argument("--jdbc-url", help="database of the result table; a Parquet folder when omitted")
     stream.add_argument("--jdbc-user")

@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from podium.sources.tables import TableRef
 from podium.sources.topics import TopicRef, read_topic
 
 BIO = "athlete_bio"
@@ -72,6 +73,12 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def table_of(data_dir: str, name: str) -> TableRef:
+    """A table of a data folder as a table reference; a database table is the
+    same reference with a ``JdbcTable``."""
+    return TableRef(path=table_path(data_dir, name))
+
+
 def topic_of(data_dir: str, name: str, topic: str) -> TopicRef:
     """A topic stored as one table of a data folder (records with Kafka's
     columns), such as ``result_messages`` for the fact topic."""

@@ -15,7 +15,7 @@ from podium.plans import athletes
 from podium.plans.enrich import STREAM_DIM_CTE, TOPIC_STREAM_MEANS_SQL
 from podium.plans.sql_parts import DECODED_RESULTS
 from podium.session import fresh_folder
-from podium.sources.tables import TableRef
+from podium.sources.tables import TableRef, read_table
 from podium.sources.topics import TopicRef
 from podium.streaming.pipeline import (
     StreamSinks,
@@ -75,14 +75,15 @@ def stream_enriched_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics stream over the whole fact topic: the final running
     means per sport, medal status, sex and country."""
     run = StreamRun(fresh_folder(spark, "stream-stats"))
-    return run_stats(spark, fact_topic_of(data_dir), athletes.load(spark, data_dir, athletes.BIO), run)
+    bio = read_table(spark, athletes.table_of(data_dir, athletes.BIO))
+    return run_stats(spark, fact_topic_of(data_dir), bio, run)
 
 
 def stream_static_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact record joined to the dimension rows of its athlete, as
     streamed into an exactly-once file sink."""
     root = fresh_folder(spark, "stream-join")
-    dim = snapshot_dimension(spark, athletes.load(spark, data_dir, athletes.BIO), f"{root}/dimension")
+    dim = snapshot_dimension(spark, read_table(spark, athletes.table_of(data_dir, athletes.BIO)), f"{root}/dimension")
     enriched = enriched_stream(spark, fact_topic_of(data_dir), dim)
     query = (
         enriched.writeStream.format("parquet")
@@ -115,7 +116,7 @@ def replay_and_stream_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     from its earliest offset."""
     run = StreamRun(fresh_folder(spark, "replay-stream"))
     topic = TopicRef(name=athletes.FACT_TOPIC, path=f"{run.root}/{athletes.FACT_TOPIC}")
-    bio = athletes.load(spark, data_dir, athletes.BIO)
+    bio = read_table(spark, athletes.table_of(data_dir, athletes.BIO))
     dim = snapshot_dimension(spark, bio, run.dimension)
     publish_once(spark, athletes.load(spark, data_dir, athletes.RESULTS), topic, "athlete_id", f"{run.root}/published")
     query = start_stats_stream(spark, topic, dim, run.sinks, run.checkpoint, available_now=True)

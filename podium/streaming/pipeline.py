@@ -47,12 +47,22 @@ class StreamSinks:
     key: str = "sport"
 
 
+def _completed(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.text(f"{path}/_SUCCESS").take(1)
+        return True
+    except Exception:
+        return False
+
+
 def snapshot_dimension(spark: SparkSession, bio: DataFrame, path: str) -> DataFrame:
     """Write the valid dimension once and read that snapshot back.
 
-    The stream joins this one snapshot for its whole life; it is never
-    refreshed, and a lost executor re-reads the snapshot, not the source."""
-    valid_dimension(bio).write.mode("overwrite").parquet(path)
+    The stream joins this one snapshot for its whole life, restarts
+    included: a completed snapshot at ``path`` is reused, never refreshed,
+    and a lost executor re-reads the snapshot, not the source."""
+    if not _completed(spark, path):
+        valid_dimension(bio).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

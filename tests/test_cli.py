@@ -24,3 +24,16 @@ def test_lake_command_fails_on_invalid_input(spark, tmp_path):
     results.write_text(RESULTS_CSV, encoding="utf-8")
     assert main(["lake", "--bio", str(bio), "--results", str(results), "--lake", str(tmp_path / "lake")]) == 1
     assert not os.path.exists(tmp_path / "lake" / "gold")
+
+
+def test_stream_command_over_file_topics(spark, small_dir, tmp_path):
+    table = str(tmp_path / "table")
+    args = [
+        "stream", "--fact-path", small_dir, "--fact-pattern", "result_messages.parquet",
+        "--stats-path", str(tmp_path / "topic"), "--table-path", table,
+        "--checkpoint", str(tmp_path / "checkpoint"), "--bio-parquet", f"{small_dir}/athlete_bio.parquet",
+        "--available-now",
+    ]
+    assert main(args) == 0
+    assert spark.read.parquet(table).count() > 0
+    assert main(["stream", "--checkpoint", str(tmp_path / "cp2"), "--fact-path", small_dir]) == 2

@@ -130,3 +130,11 @@ def test_state_partitions_leave_session_setting(spark, tmp_path):
     assert state["numRowsTotal"] == 1
     assert state["numShufflePartitions"] == 2
     assert spark.read.parquet(sinks.table.path).count() == 1
+
+
+def test_snapshot_is_reused_after_restart(spark, tmp_path):
+    first = spark.createDataFrame([(1, "M", "180", "75")], "athlete_id bigint, sex string, height string, weight string")
+    later = spark.createDataFrame([(2, "F", "165", "55")], "athlete_id bigint, sex string, height string, weight string")
+    path = str(tmp_path / "dim")
+    assert [r.athlete_id for r in snapshot_dimension(spark, first, path).collect()] == [1]
+    assert [r.athlete_id for r in snapshot_dimension(spark, later, path).collect()] == [1]
