@@ -19,7 +19,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -100,17 +100,22 @@ def stats_stream(
 
 
 def deliver_batch(sinks: StreamSinks):
-    """The ``foreachBatch`` function: log the batch id and row count, publish
-    the changed groups as JSON keyed by sport, then append them to the table.
+    """The ``foreachBatch`` function: publish the changed groups as JSON keyed
+    by sport, then append them to the table, and log the batch id and row
+    count.
 
-    The batch is persisted so both writes and the count read it once. An
-    error in either write fails the query; the next start retries the batch."""
+    The batch is persisted so that the two writes compute it once; the row
+    count is observed during the first write rather than by a job of its
+    own. An error in either write fails the query; the next start retries
+    the batch."""
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            log.info("micro-batch %d: %d changed groups", batch_id, batch.count())
-            publish(encode_message(batch, sinks.key), sinks.topic)
+            rows = Observation(f"batch_{batch_id}")
+            observed = batch.observe(rows, F.count(F.lit(1)).alias("rows"))
+            publish(encode_message(observed, sinks.key), sinks.topic)
+            log.info("micro-batch %d: %d changed groups", batch_id, rows.get.get("rows", 0))
             if sinks.table.path is not None:
                 rows = batch.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
                 rows.write.mode("overwrite").parquet(f"{sinks.table.path}/{BATCH_ID}={batch_id}")
