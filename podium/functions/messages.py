@@ -44,14 +44,19 @@ STATS_MESSAGE_SCHEMA = StructType(
 )
 
 
+# Timestamps in message values: ISO-8601 in UTC with milliseconds, such as
+# 2026-03-02T10:00:00.123Z, whatever the session's time zone.
+JSON_TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX", "timeZone": "UTC"}
+
+
 def encode_message(df: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Rows to keyed messages: ``key`` as text and ``value`` as a JSON object
-    of every column (the key included). NULL fields are omitted and
-    timestamps keep milliseconds, as ``to_json`` writes them."""
+    of every column (the key included). NULL fields are omitted, and
+    timestamps are written in UTC with milliseconds."""
     cols = list(columns) if columns is not None else df.columns
     return df.select(
         F.col(key).cast("string").alias("key"),
-        F.to_json(F.struct(*[F.col(c) for c in cols])).alias("value"),
+        F.to_json(F.struct(*[F.col(c) for c in cols]), JSON_TIME_OPTIONS).alias("value"),
     )
 
 

@@ -127,3 +127,17 @@ def test_encode_message_round_trip(spark):
     schema = df.schema
     back = msgs.select(F.from_json("value", schema).alias("r")).select("r.*")
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_encode_message_writes_utc_times(spark):
+    import datetime as dt
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        ts = dt.datetime(2026, 3, 2, 10, 0, 0, 123456, tzinfo=dt.timezone.utc)
+        df = spark.createDataFrame([("Judo", ts)], "sport string, timestamp timestamp")
+        value = encode_message(df, "sport").first().value
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert value == '{"sport":"Judo","timestamp":"2026-03-02T10:00:00.123Z"}'

@@ -93,3 +93,9 @@ def test_clean_string_columns_leaves_other_types(spark):
     df = spark.createDataFrame([(1, "a b", "x-y", True)], "n bigint, s string, load_timestamp string, b boolean")
     row = clean_string_columns(df).first()
     assert tuple(row) == (1, "ab", "x-y", True)
+
+
+def test_grouped_mean_double_arithmetic_option(spark):
+    df = spark.createDataFrame([("g", 1.0), ("g", 2.0), ("g", None)], "g string, m double")
+    got = grouped_mean(df, ["g"], ["m"], precision=10, exact=False).first().avg_m
+    assert got == Decimal("1.50")
