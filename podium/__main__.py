@@ -41,7 +41,7 @@ def _run_stream(spark: SparkSession, args) -> int:
     from podium.sources.jdbc import JdbcTable
     from podium.sources.tables import TableRef, read_table
     from podium.sources.topics import TopicRef
-    from podium.streaming import StreamSinks, snapshot_dimension, start_stats_stream
+    from podium.streaming import StreamSinks, snapshot_partials, start_stats_stream
 
     props = {k: v for k, v in (("user", args.jdbc_user), ("password", args.jdbc_password)) if v}
     if args.bio_jdbc_table and args.jdbc_url:
@@ -65,9 +65,9 @@ def _run_stream(spark: SparkSession, args) -> int:
     except ValueError as exc:
         logging.error("%s: give --bootstrap or the topic folders, and --jdbc-url or --table-path", exc)
         return 2
-    dim = snapshot_dimension(spark, bio, f"{args.checkpoint.rstrip('/')}-dimension")
+    partials = snapshot_partials(spark, bio, f"{args.checkpoint.rstrip('/')}-dimension")
     query = start_stats_stream(
-        spark, facts, dim, StreamSinks(out, table), args.checkpoint,
+        spark, facts, partials, StreamSinks(out, table), args.checkpoint,
         available_now=args.available_now, interval=args.interval, state_partitions=args.state_partitions,
     )
     query.awaitTermination()

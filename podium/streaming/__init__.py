@@ -7,6 +7,7 @@ from podium.streaming.pipeline import (
     enriched_stream,
     latest_delivered,
     snapshot_dimension,
+    snapshot_partials,
     start_stats_stream,
     stats_stream,
 )
@@ -19,6 +20,7 @@ __all__ = [
     "latest_delivered",
     "publish_once",
     "snapshot_dimension",
+    "snapshot_partials",
     "start_stats_stream",
     "stats_stream",
     "table_to_topic",

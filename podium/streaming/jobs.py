@@ -22,6 +22,7 @@ from podium.streaming.pipeline import (
     enriched_stream,
     latest_delivered,
     snapshot_dimension,
+    snapshot_partials,
     start_stats_stream,
 )
 from podium.streaming.replay import publish_once
@@ -63,9 +64,9 @@ def run_stats(
 ) -> DataFrame:
     """Snapshot the dimension, stream what the topic holds to both sinks, and
     return the current answer: the latest delivered row per group."""
-    dim = snapshot_dimension(spark, bio, run.dimension)
+    partials = snapshot_partials(spark, bio, run.dimension)
     query = start_stats_stream(
-        spark, source, dim, run.sinks, run.checkpoint, available_now=True, max_per_trigger=max_per_trigger
+        spark, source, partials, run.sinks, run.checkpoint, available_now=True, max_per_trigger=max_per_trigger
     )
     query.awaitTermination()
     return latest_delivered(spark.read.parquet(run.sinks.table.path))
@@ -117,9 +118,9 @@ def replay_and_stream_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StreamRun(fresh_folder(spark, "replay-stream"))
     topic = TopicRef(name=athletes.FACT_TOPIC, path=f"{run.root}/{athletes.FACT_TOPIC}")
     bio = read_table(spark, athletes.table_of(data_dir, athletes.BIO))
-    dim = snapshot_dimension(spark, bio, run.dimension)
+    partials = snapshot_partials(spark, bio, run.dimension)
     publish_once(spark, athletes.load(spark, data_dir, athletes.RESULTS), topic, "athlete_id", f"{run.root}/published")
-    query = start_stats_stream(spark, topic, dim, run.sinks, run.checkpoint, available_now=True)
+    query = start_stats_stream(spark, topic, partials, run.sinks, run.checkpoint, available_now=True)
     query.awaitTermination()
     return latest_delivered(spark.read.parquet(run.sinks.table.path))
 

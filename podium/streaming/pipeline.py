@@ -28,7 +28,15 @@ from podium.operators.changelog import pick_by_order
 from podium.operators.joins import join_dimension
 from podium.plans.enrich import valid_dimension
 from podium.plans.sinks import decode_results
-from podium.plans.stats import STREAM_SPEC, StatsSpec, enriched_means, finish
+from podium.plans.stats import (
+    STREAM_SPEC,
+    StatsSpec,
+    dimension_partials,
+    finish,
+    join_partials,
+    means_of,
+    single_facts,
+)
 from podium.sources.tables import TableRef, append_table
 from podium.sources.topics import TopicRef, publish, read_topic_stream
 
@@ -66,6 +74,32 @@ def snapshot_dimension(spark: SparkSession, bio: DataFrame, path: str) -> DataFr
     return spark.read.parquet(path)
 
 
+def snapshot_partials(
+    spark: SparkSession, bio: DataFrame, path: str, spec: StatsSpec = STREAM_SPEC
+) -> DataFrame:
+    """The valid dimension reduced once to partial sums per athlete and sex,
+    written as the stream's snapshot and read back for joining.
+
+    Like :func:`snapshot_dimension`, a completed snapshot is reused on
+    restart and never refreshed. The partials are read back hash-partitioned
+    and sorted on the athlete id and checkpointed to the shared checkpoint
+    folder, which records that layout, so no trigger re-reads, re-aggregates,
+    re-shuffles or re-sorts the dimension: a small one is broadcast, a large
+    one is merge-joined in place while each trigger shuffles only its own
+    records. The layout is built with adaptive execution paused (it would
+    hide the partitioning from the planner) and the setting is restored."""
+    if not _completed(spark, path):
+        dimension_partials(valid_dimension(bio), spec).write.mode("overwrite").parquet(path)
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        partials = spark.read.parquet(path).repartition(shuffle_partitions, *spec.join_keys)
+        return partials.sortWithinPartitions(*spec.join_keys).checkpoint(eager=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+
+
 def decoded_stream(
     spark: SparkSession, source: TopicRef, starting_offsets: str = "earliest", max_per_trigger: int | None = None
 ) -> DataFrame:
@@ -88,15 +122,17 @@ def enriched_stream(
 def stats_stream(
     spark: SparkSession,
     source: TopicRef,
-    dim: DataFrame,
+    partials: DataFrame,
     spec: StatsSpec = STREAM_SPEC,
     starting_offsets: str = "earliest",
     max_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running means per group over the stream, stamped with the trigger's
-    processing time. Uncleaned: records count as often as they arrive."""
+    processing time. Uncleaned: records count as often as they arrive.
+    ``partials`` is the dimension snapshot of :func:`snapshot_partials`."""
     facts = decoded_stream(spark, source, starting_offsets, max_per_trigger)
-    return finish(enriched_means(facts, dim, spec, pre_aggregate=False), spec)
+    joined = join_partials(single_facts(facts, spec), partials, spec)
+    return finish(means_of(joined, spec), spec)
 
 
 def deliver_batch(sinks: StreamSinks):
@@ -130,7 +166,7 @@ def deliver_batch(sinks: StreamSinks):
 def start_stats_stream(
     spark: SparkSession,
     source: TopicRef,
-    dim: DataFrame,
+    partials: DataFrame,
     sinks: StreamSinks,
     checkpoint: str,
     spec: StatsSpec = STREAM_SPEC,
@@ -140,7 +176,8 @@ def start_stats_stream(
     starting_offsets: str = "earliest",
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start the statistics stream, checkpointed in ``checkpoint``.
+    """Start the statistics stream, checkpointed in ``checkpoint``, joining
+    the dimension snapshot ``partials`` (see :func:`snapshot_partials`).
 
     Without a checkpoint it starts at ``starting_offsets``; with one it
     resumes. It triggers every ``interval``, or with ``available_now``
@@ -151,7 +188,7 @@ def start_stats_stream(
     flows; ``state_partitions`` sizes it independently of the batch shuffle
     setting. The count is recorded in a new checkpoint and kept on restart;
     the session's own setting is left as it was."""
-    stats = stats_stream(spark, source, dim, spec, starting_offsets, max_per_trigger)
+    stats = stats_stream(spark, source, partials, spec, starting_offsets, max_per_trigger)
     writer = (
         stats.writeStream.outputMode("update")
         .foreachBatch(deliver_batch(sinks))

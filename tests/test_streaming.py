@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from podium.sources.tables import TableRef
 from podium.sources.topics import RECORD_SCHEMA, TopicRef
-from podium.streaming import StreamSinks, latest_delivered, snapshot_dimension, start_stats_stream
+from podium.streaming import StreamSinks, latest_delivered, snapshot_dimension, snapshot_partials, start_stats_stream
 
 BATCHES = [
     [
@@ -54,7 +54,7 @@ def test_running_means_across_restart(spark, tmp_path):
         [(1, "M", "180", "75"), (2, "M", "185", "80"), (3, "F", "165", "55")],
         "athlete_id bigint, sex string, height string, weight string",
     )
-    dim = snapshot_dimension(spark, bio, str(tmp_path / "dim"))
+    dim = snapshot_partials(spark, bio, str(tmp_path / "dim"))
     topic = TopicRef(name="athlete_event_results", path=str(tmp_path / "topic"))
     sinks = StreamSinks(
         topic=TopicRef(name="enriched_athlete_data", path=str(tmp_path / "out_topic")),
@@ -92,7 +92,7 @@ def test_failed_table_write_is_retried_after_restart(spark, tmp_path):
     import pytest
 
     bio = spark.createDataFrame([(1, "M", "180", "75")], "athlete_id bigint, sex string, height string, weight string")
-    dim = snapshot_dimension(spark, bio, str(tmp_path / "dim"))
+    dim = snapshot_partials(spark, bio, str(tmp_path / "dim"))
     topic = TopicRef(name="athlete_event_results", path=str(tmp_path / "topic"))
     table_path = tmp_path / "out_table"
     sinks = StreamSinks(
@@ -115,7 +115,7 @@ def test_failed_table_write_is_retried_after_restart(spark, tmp_path):
 
 def test_state_partitions_leave_session_setting(spark, tmp_path):
     bio = spark.createDataFrame([(1, "M", "180", "75")], "athlete_id bigint, sex string, height string, weight string")
-    dim = snapshot_dimension(spark, bio, str(tmp_path / "dim"))
+    dim = snapshot_partials(spark, bio, str(tmp_path / "dim"))
     topic = TopicRef(name="athlete_event_results", path=str(tmp_path / "topic"))
     write_batch(spark, topic.path, 0, BATCHES[0][:1])
     sinks = StreamSinks(
