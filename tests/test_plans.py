@@ -57,3 +57,28 @@ def test_python_string_function_matches_native_cleaning(spark, small_dir):
     assert any(node in plan_text(by_python) for node in PYTHON_NODES)
     native = clean_string_columns(results)
     assert sorted(map(tuple, by_python.collect()), key=str) == sorted(map(tuple, native.collect()), key=str)
+
+
+def test_stream_joins_the_dimension_snapshot_in_place(spark, small_dir, tmp_path):
+    from podium.sources.tables import TableRef
+    from podium.sources.topics import TopicRef
+    from podium.streaming import StreamSinks, snapshot_partials, start_stats_stream
+
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        partials = snapshot_partials(spark, athletes.load(spark, small_dir, athletes.BIO), str(tmp_path / "dim"))
+        topic = TopicRef(name="facts", path=small_dir, file_pattern="result_messages.parquet")
+        sinks = StreamSinks(TopicRef(name="out", path=str(tmp_path / "out")), TableRef(path=str(tmp_path / "table")))
+        query = start_stats_stream(spark, topic, partials, sinks, str(tmp_path / "cp"), available_now=True)
+        query.awaitTermination()
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            query.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    text = out.getvalue()
+    assert "SortMergeJoin" in text
+    assert "Scan ExistingRDD" in text
+    # Only the stream's own records are shuffled to the join.
+    assert text.count("Exchange hashpartitioning(athlete_id") == 1
