@@ -102,7 +102,11 @@ def test_lake_stops_at_failed_validation(spark, tmp_path):
             spark, {"athlete_bio": str(folder), "athlete_event_results": str(good)}, lk, schemas={}
         )
     assert err.value.step == "validate athlete_bio"
-    assert layer_counts_of(spark, lk).filter("row_count IS NOT NULL").count() == 0
+    rows = {(r.layer, r.table_name, r.row_count) for r in layer_counts_of(spark, lk).collect()}
+    assert rows == {
+        ("bronze", "athlete_bio", None), ("bronze", "athlete_event_results", None),
+        ("silver", "athlete_bio", None), ("silver", "athlete_event_results", None),
+    }
 
 
 def test_validate_table(spark, tmp_path):
@@ -131,3 +135,10 @@ def test_csv_keeps_null_empty_and_spaces(spark, tmp_path):
     write_csv(df.coalesce(1), path)
     back = csv_scan(spark, path, df.schema)
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_gold_report_on_a_missing_table(spark, tmp_path):
+    from podium.plans.reports import gold_report_of
+
+    rows = gold_report_of(spark, str(tmp_path / "no-gold")).collect()
+    assert [(r.section, r["count"]) for r in rows] == [("missing_table", None)]
