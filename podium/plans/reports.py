@@ -133,6 +133,14 @@ def approx_top_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_by_count(keyed, "key", 10, "records").select("key", "records")
 
 
+# Expected result in SQL: the exact ten heaviest keys (ties to the smaller
+# key), which the job returns; any estimate within the error bounds is right.
+APPROX_TOP_MESSAGE_KEYS_SQL = """
+SELECT decode(key) AS key, COUNT(*) AS records FROM result_messages WHERE key IS NOT NULL
+GROUP BY 1 ORDER BY records DESC, key ASC LIMIT 10
+"""
+
+
 def _gold_means(gold: DataFrame) -> DataFrame:
     return mean_of_means(gold, "sport", ["avg_height", "avg_weight"], "groups").select(
         "sport",
