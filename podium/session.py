@@ -19,7 +19,7 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; set a local one only when unset."""
-    root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    root = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
@@ -27,10 +27,8 @@ def shared_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_CONF} must name a shared folder when running on a cluster"
         )
-    root = tempfile.mkdtemp(prefix="podium-")
-    spark.conf.set(CHECKPOINT_DIR_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="podium-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

@@ -56,8 +56,14 @@ def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> Data
     cores (one large Parquet row group, say), so that per-row work after it
     runs on every core. An input already split at least that finely passes
     unchanged, with no shuffle."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the partition count (Spark Connect)
+        # leave the input as it is.
+        return df
+    if current >= target:
         return df
     return df.repartition(target)
 

@@ -99,3 +99,12 @@ def test_grouped_mean_double_arithmetic_option(spark):
     df = spark.createDataFrame([("g", 1.0), ("g", 2.0), ("g", None)], "g string, m double")
     got = grouped_mean(df, ["g"], ["m"], precision=10, exact=False).first().avg_m
     assert got == Decimal("1.50")
+
+
+def test_ensure_parallelism_spreads_only_small_inputs(spark):
+    from podium.sources.files import ensure_parallelism
+
+    one = spark.range(100).coalesce(1)
+    assert ensure_parallelism(one, 4).rdd.getNumPartitions() == 4
+    many = spark.range(100).repartition(6)
+    assert ensure_parallelism(many, 4) is many
