@@ -207,7 +207,9 @@ def gold_report_of(spark: SparkSession, gold_path: str) -> DataFrame:
 
 
 def gold_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report over the gold table built from the athlete tables."""
+    """Stacked report over the gold table built from the athlete tables:
+    group count, top 15 sports and countries, medal counts and per-sport
+    means for the first ten sports."""
     return gold_report_of(spark, lake.build_gold(spark, data_dir))
 
 
