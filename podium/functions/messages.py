@@ -76,31 +76,48 @@ def _kind_accepted(kind: Column, data_type) -> Column:
     return kind.isNotNull()
 
 
+def parse_json(value: Column | str) -> Column:
+    """A message value (bytes or text) parsed into Spark's VARIANT type,
+    which keeps each field's JSON kind; NULL when it is not JSON."""
+    return F.try_parse_json(as_column(value).cast("string"))
+
+
+def json_field(parsed: Column | str, name: str, data_type) -> Column:
+    """One top-level field of a parsed value, strictly typed.
+
+    The name matches case-sensitively. The field must hold the JSON kind its
+    type expects: whole numbers for integer columns, numbers for decimals
+    (rounded half up; NULL when too large), text for text columns and for
+    ISO-8601 times. A field of another kind, out of range or missing, and any
+    field of a value that is not an object, is NULL."""
+    parsed = as_column(parsed)
+    path = f"$.{name}"
+    kind = F.schema_of_variant(F.variant_get(parsed, path, "variant"))
+    typed = F.try_variant_get(parsed, path, data_type.simpleString())
+    return F.when(_kind_accepted(kind, data_type), typed)
+
+
 def decode_json(value: Column | str, schema: StructType) -> Column:
-    """Parse a message value (bytes or text) as a JSON object with a fixed
-    schema, strictly.
-
-    Field names match case-sensitively and unknown fields are ignored. Each
-    field must hold the JSON kind its type expects: whole numbers for integer
-    columns, numbers for decimals (rounded half up; NULL when too large), text
-    for text columns and for ISO-8601 times. A field of another kind, or one
-    out of range, is NULL on its own. A value that is not a JSON object gives
-    NULL in every field.
-
-    The value is parsed once into Spark's VARIANT type, which keeps each
-    field's JSON kind, so the check costs no second parse."""
-    parsed = F.try_parse_json(as_column(value).cast("string"))
-    obj = F.when(F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
-    fields = []
-    for f in schema.fields:
-        path = f"$.{f.name}"
-        kind = F.schema_of_variant(F.variant_get(obj, path, "variant"))
-        typed = F.try_variant_get(obj, path, f.dataType.simpleString())
-        fields.append(F.when(_kind_accepted(kind, f.dataType), typed).alias(f.name))
-    return F.struct(*fields)
+    """A message value decoded into a struct with a fixed schema (see
+    :func:`json_field`). For whole tables prefer :func:`decode_fields`, which
+    parses each value once however many fields it extracts."""
+    parsed = parse_json(value)
+    return F.struct(*[json_field(parsed, f.name, f.dataType).alias(f.name) for f in schema.fields])
+
+
+def decode_fields(
+    df: DataFrame, value: str, schema: StructType, keep: Sequence[Column | str] = ()
+) -> DataFrame:
+    """Decode a value column into the schema's columns, after ``keep``.
+
+    Each value is parsed once into a column of its own, and the fields are
+    extracted from that column; the optimizer keeps the two projections apart
+    because the parse is too costly to repeat per field."""
+    parsed = df.select(*keep, parse_json(value).alias("_json"))
+    kept = [c for c in parsed.columns if c != "_json"]
+    return parsed.select(*kept, *[json_field("_json", f.name, f.dataType).alias(f.name) for f in schema.fields])
 
 
 def is_json_object(value: Column | str) -> Column:
     """True when the value parses as one JSON object."""
-    parsed = F.try_parse_json(as_column(value).cast("string"))
-    return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    return F.coalesce(F.schema_of_variant(parse_json(value)).startswith("OBJECT"), F.lit(False))

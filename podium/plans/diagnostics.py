@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.measures import is_valid_measure, parse_measure
-from podium.functions.messages import RESULT_MESSAGE_SCHEMA, decode_json, is_json_object
+from podium.functions.messages import RESULT_MESSAGE_SCHEMA, json_field, parse_json
 from podium.functions.text import strip_characters
 from podium.operators.filters import failed_measures
 from podium.operators.joins import left_join_spread_nulls
@@ -211,10 +211,11 @@ def dropped(messages: DataFrame, bio: DataFrame) -> DataFrame:
     The valid ids are reduced to one row each before the left join, so every
     message appears once; messages without an id are spread, not piled into
     one join partition."""
-    decoded = messages.select(
+    parsed = messages.select("topic", "partition", "offset", parse_json("value").alias("_json"))
+    decoded = parsed.select(
         "topic", "partition", "offset",
-        is_json_object("value").alias("_object"),
-        decode_json("value", RESULT_MESSAGE_SCHEMA).getField("athlete_id").alias("athlete_id"),
+        F.coalesce(F.schema_of_variant("_json").startswith("OBJECT"), F.lit(False)).alias("_object"),
+        json_field("_json", "athlete_id", RESULT_MESSAGE_SCHEMA["athlete_id"].dataType).alias("athlete_id"),
     )
     valid_ids = valid_dimension(bio).select("athlete_id").distinct().withColumn("_known", F.lit(True))
     joined = left_join_spread_nulls(decoded, valid_ids, "athlete_id")

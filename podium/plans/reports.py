@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from podium.functions.labels import default_label
-from podium.functions.messages import STATS_MESSAGE_SCHEMA, decode_json
 from podium.operators.aggregates import group_count, mean_of_means
 from podium.operators.ranking import preview_rows, sort_by_count, sort_limit, top_k_by_count
 from podium.plans import athletes, lake
 from podium.plans.quality import log_sample
+from podium.plans.sinks import decode_stats
 from podium.plans.sql_parts import default_label as label_sql
 
 log = logging.getLogger(__name__)
@@ -232,12 +232,7 @@ def topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report over the result topic: message count and the ten most frequent
     keys, decoded from UTF-8."""
     messages = athletes.load_topic(spark, athletes.stats_topic(data_dir))
-    decoded = messages.select(
-        F.col("key").cast("string").alias("key"),
-        F.col("timestamp").alias("kafka_timestamp"),
-        decode_json("value", STATS_MESSAGE_SCHEMA).alias("m"),
-    ).select("key", "kafka_timestamp", "m.*")
-    log_sample(decoded, athletes.STATS_TOPIC, 10)
+    log_sample(decode_stats(messages).drop("partition", "offset"), athletes.STATS_TOPIC, 10)
     keys = messages.select(F.col("key").cast("string").alias("key"))
     return _stack([_section_total(messages, "message_count"), _section_top(keys, "top_keys", "key", 10)])
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.functions.messages import RESULT_MESSAGE_SCHEMA, STATS_MESSAGE_SCHEMA, decode_json
+from podium.functions.messages import RESULT_MESSAGE_SCHEMA, STATS_MESSAGE_SCHEMA, decode_fields
 from podium.operators.changelog import pick_by_order, redelivered_groups
 from podium.plans import athletes
 from podium.plans.enrich import TOPIC_STREAM_MEANS_SQL, uncleaned_stats
@@ -24,13 +24,14 @@ STATS_COLUMNS = [*GROUP_KEYS, "avg_height", "avg_weight", "timestamp"]
 def decode_stats(messages: DataFrame) -> DataFrame:
     """Result-topic records as typed statistics rows with the key, record
     time, partition and offset."""
-    return messages.select(
-        F.col("key").cast("string").alias("key"),
-        F.col("timestamp").alias("kafka_timestamp"),
-        decode_json("value", STATS_MESSAGE_SCHEMA).alias("m"),
-        "partition",
-        "offset",
-    ).select("key", "kafka_timestamp", "m.*", "partition", "offset")
+    decoded = decode_fields(
+        messages,
+        "value",
+        STATS_MESSAGE_SCHEMA,
+        keep=[F.col("key").cast("string").alias("key"), F.col("timestamp").alias("kafka_timestamp"),
+              "partition", "offset"],
+    )
+    return decoded.select("key", "kafka_timestamp", *STATS_MESSAGE_SCHEMA.fieldNames(), "partition", "offset")
 
 
 def decode_stats_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,9 +168,7 @@ def read_result_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_results(messages: DataFrame) -> DataFrame:
     """Fact-topic records parsed with the stream's fixed schema."""
-    return messages.select(decode_json("value", RESULT_MESSAGE_SCHEMA).alias("m")).select(
-        *[F.col("m").getField(f.name).alias(f.name) for f in RESULT_MESSAGE_SCHEMA.fields]
-    )
+    return decode_fields(messages, "value", RESULT_MESSAGE_SCHEMA)
 
 
 def decode_result_messages(spark: SparkSession, data_dir: str) -> DataFrame:

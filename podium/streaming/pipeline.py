@@ -37,6 +37,7 @@ from podium.plans.stats import (
     means_of,
     single_facts,
 )
+from podium.sources.files import broadcast_limit
 from podium.sources.tables import TableRef, append_table
 from podium.sources.topics import TopicRef, publish, read_topic_stream
 
@@ -74,6 +75,12 @@ def snapshot_dimension(spark: SparkSession, bio: DataFrame, path: str) -> DataFr
     return spark.read.parquet(path)
 
 
+# Upper bound on the in-memory size of one row of dimension partials (id,
+# sex, two decimal sums and a count), used to decide whether the snapshot
+# may be broadcast.
+PARTIALS_ROW_BYTES = 96
+
+
 def snapshot_partials(
     spark: SparkSession, bio: DataFrame, path: str, spec: StatsSpec = STREAM_SPEC
 ) -> DataFrame:
@@ -81,20 +88,27 @@ def snapshot_partials(
     written as the stream's snapshot and read back for joining.
 
     Like :func:`snapshot_dimension`, a completed snapshot is reused on
-    restart and never refreshed. The partials are read back hash-partitioned
-    and sorted on the athlete id and checkpointed to the shared checkpoint
-    folder, which records that layout, so no trigger re-reads, re-aggregates,
-    re-shuffles or re-sorts the dimension: a small one is broadcast, a large
-    one is merge-joined in place while each trigger shuffles only its own
-    records. The layout is built with adaptive execution paused (it would
-    hide the partitioning from the planner) and the setting is restored."""
+    restart and never refreshed, so no trigger re-reads the source or
+    re-aggregates it. How it is joined depends on its measured size: when
+    its row count times a bound on the row width fits under
+    ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast to every
+    trigger. Otherwise it is hash-partitioned and sorted on the athlete id
+    and checkpointed to the shared checkpoint folder, which records that
+    layout for the planner, so each trigger merge-joins it in place and
+    shuffles only its own records. That layout is built with adaptive
+    execution paused (it would hide the partitioning from the planner) and
+    the setting is restored."""
     if not _completed(spark, path):
         dimension_partials(valid_dimension(bio), spec).write.mode("overwrite").parquet(path)
+    snapshot = spark.read.parquet(path)
+    limit = broadcast_limit(spark)
+    if limit > 0 and snapshot.count() * PARTIALS_ROW_BYTES <= limit:
+        return F.broadcast(snapshot)
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     previous = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        partials = spark.read.parquet(path).repartition(shuffle_partitions, *spec.join_keys)
+        partials = snapshot.repartition(shuffle_partitions, *spec.join_keys)
         return partials.sortWithinPartitions(*spec.join_keys).checkpoint(eager=True)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", previous)

@@ -108,3 +108,11 @@ def test_ensure_parallelism_spreads_only_small_inputs(spark):
     assert ensure_parallelism(one, 4).rdd.getNumPartitions() == 4
     many = spark.range(100).repartition(6)
     assert ensure_parallelism(many, 4) is many
+
+
+def test_size_settings_in_bytes():
+    from podium.sources.files import size_in_bytes
+
+    assert size_in_bytes("10485760b") == 10485760
+    assert size_in_bytes("10MB") == 10 * 1024 * 1024
+    assert size_in_bytes("-1") == -1
