@@ -1,10 +1,10 @@
 """Running statistics over a stream of result messages.
 
 Records are decoded with a fixed schema and inner-joined to a snapshot of the
-valid dimension (a stream-static join holds no state, so an unmatched record
-is never retried). A streaming aggregation keeps a sum and a count per
-measure per group in checkpointed state and, in update mode, emits only the
-groups each trigger changed. Each micro-batch goes to the result topic first
+valid dimension, reduced to partial sums per athlete (a stream-static join
+holds no state, so an unmatched record is never retried). A streaming
+aggregation keeps the sums and counts per group in checkpointed state and, in
+update mode, emits only the groups each trigger changed. Each micro-batch goes to the result topic first
 and then to the result table.
 
 Restarting with the same checkpoint folder resumes the read positions and
