@@ -14,6 +14,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 from podium.functions._cols import as_column
@@ -82,27 +83,35 @@ def parse_json(value: Column | str) -> Column:
     return F.try_parse_json(as_column(value).cast("string"))
 
 
+def variant_as(value: Column | str, data_type) -> Column:
+    """A VARIANT value as ``data_type``, strictly: it must hold the JSON kind
+    the type expects (whole numbers for integer columns, numbers for decimals,
+    rounded half up and NULL when too large, text for text columns and for
+    ISO-8601 times); any other kind, or a value out of range, gives NULL."""
+    value = as_column(value)
+    typed = F.try_variant_get(value, "$", data_type.simpleString())
+    return F.when(_kind_accepted(F.schema_of_variant(value), data_type), typed)
+
+
 def json_field(parsed: Column | str, name: str, data_type) -> Column:
-    """One top-level field of a parsed value, strictly typed.
+    """One top-level field (name matched case-sensitively) of a value parsed
+    with :func:`parse_json`, strictly typed as in :func:`variant_as`. A field
+    that is missing, or any field of a value that is not an object, is NULL."""
+    return variant_as(F.variant_get(as_column(parsed), f"$.{name}", "variant"), data_type)
 
-    The name matches case-sensitively. The field must hold the JSON kind its
-    type expects: whole numbers for integer columns, numbers for decimals
-    (rounded half up; NULL when too large), text for text columns and for
-    ISO-8601 times. A field of another kind, out of range or missing, and any
-    field of a value that is not an object, is NULL."""
-    parsed = as_column(parsed)
-    path = f"$.{name}"
-    kind = F.schema_of_variant(F.variant_get(parsed, path, "variant"))
-    typed = F.try_variant_get(parsed, path, data_type.simpleString())
-    return F.when(_kind_accepted(kind, data_type), typed)
+
+def _variant_schema(schema: StructType) -> StructType:
+    return StructType([StructField(f.name, VariantType()) for f in schema.fields])
 
 
 def decode_json(value: Column | str, schema: StructType) -> Column:
-    """A message value decoded into a struct with a fixed schema (see
-    :func:`json_field`). For whole tables prefer :func:`decode_fields`, which
-    parses each value once however many fields it extracts."""
-    parsed = parse_json(value)
-    return F.struct(*[json_field(parsed, f.name, f.dataType).alias(f.name) for f in schema.fields])
+    """A message value decoded into a struct with a fixed schema, each field
+    strictly typed as in :func:`variant_as`; a value that is not one JSON
+    object gives NULL in every field. For whole tables prefer
+    :func:`decode_fields`, which parses each value once however many fields
+    it extracts."""
+    fields = F.from_json(as_column(value).cast("string"), _variant_schema(schema))
+    return F.struct(*[variant_as(fields.getField(f.name), f.dataType).alias(f.name) for f in schema.fields])
 
 
 def decode_fields(
@@ -110,12 +119,16 @@ def decode_fields(
 ) -> DataFrame:
     """Decode a value column into the schema's columns, after ``keep``.
 
-    Each value is parsed once into a column of its own, and the fields are
-    extracted from that column; the optimizer keeps the two projections apart
-    because the parse is too costly to repeat per field."""
-    parsed = df.select(*keep, parse_json(value).alias("_json"))
+    One streaming JSON parse per value extracts only the schema's fields,
+    each as a VARIANT that remembers its JSON kind; the typed columns are
+    then taken from those (see :func:`variant_as`). The parse sits in a
+    projection of its own, which the optimizer keeps apart because the parse
+    is too costly to repeat per field."""
+    parsed = df.select(*keep, F.from_json(F.col(value).cast("string"), _variant_schema(schema)).alias("_json"))
     kept = [c for c in parsed.columns if c != "_json"]
-    return parsed.select(*kept, *[json_field("_json", f.name, f.dataType).alias(f.name) for f in schema.fields])
+    return parsed.select(
+        *kept, *[variant_as(F.col("_json").getField(f.name), f.dataType).alias(f.name) for f in schema.fields]
+    )
 
 
 def is_json_object(value: Column | str) -> Column:
