@@ -18,9 +18,9 @@ def pick_by_order(
     """One row per group: the ``values`` of the row that is largest (or
     smallest) by the ``order`` columns, compared left to right.
 
-    It runs as a max (or min) over a struct, so partial aggregation reduces
-    each partition before the shuffle and no group is ever sorted or held
-    whole in one task."""
+    It runs as a max (or min) over a struct: partial aggregation reduces each
+    partition before the shuffle, so no group is held whole in one task.
+    Spark evaluates it as a sort-based aggregate, which spills when needed."""
     agg = F.max if latest else F.min
     fields = [F.col(c) for c in order] + [F.col(c).alias(f"_v_{c}") for c in values if c not in order]
     picked = df.groupBy(*keys).agg(agg(F.struct(*fields)).alias("_best"))
