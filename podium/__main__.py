@@ -15,6 +15,9 @@ import sys
 from pyspark.sql import SparkSession
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _session(master: str | None) -> SparkSession:
     builder = SparkSession.builder.appName("podium")
     if master:
@@ -65,6 +68,10 @@ def _run_stream(spark: SparkSession, args) -> int:
     except ValueError as exc:
         logging.error("%s: give --bootstrap or the topic folders, and --jdbc-url or --table-path", exc)
         return 2
+    if args.rocksdb_state:
+        # The command owns its session: keep the per-group state in RocksDB,
+        # off the JVM heap, with incremental checkpoints.
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     partials = snapshot_partials(spark, bio, f"{args.checkpoint.rstrip('/')}-dimension")
     query = start_stats_stream(
         spark, facts, partials, StreamSinks(out, table), args.checkpoint,
@@ -116,7 +123,8 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--table-path", help="Parquet folder of the result table")
     stream.add_argument("--interval", default="30 seconds")
     stream.add_argument("--available-now", action="store_true", help="process what is available, then stop")
-    stream.add_argument("--state-partitions", type=int)
+    stream.add_argument("--state-partitions", type=int, help="partitions of the per-group state")
+    stream.add_argument("--rocksdb-state", action="store_true", help="keep the state in RocksDB, off the heap")
 
     query = sub.add_parser("query", help="run a named query over a data folder")
     query.add_argument("name")

@@ -37,3 +37,22 @@ def test_stream_command_over_file_topics(spark, small_dir, tmp_path):
     assert main(args) == 0
     assert spark.read.parquet(table).count() > 0
     assert main(["stream", "--checkpoint", str(tmp_path / "cp2"), "--fact-path", small_dir]) == 2
+
+
+def test_stream_command_with_rocksdb_state(spark, small_dir, tmp_path):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key)
+    args = [
+        "stream", "--fact-path", small_dir, "--fact-pattern", "result_messages.parquet",
+        "--stats-path", str(tmp_path / "topic"), "--table-path", str(tmp_path / "table"),
+        "--checkpoint", str(tmp_path / "checkpoint"), "--bio-parquet", f"{small_dir}/athlete_bio.parquet",
+        "--available-now", "--rocksdb-state", "--state-partitions", "2",
+    ]
+    try:
+        assert main(args) == 0
+    finally:
+        spark.conf.set(key, previous)
+    assert spark.read.parquet(str(tmp_path / "table")).count() > 0
+    state = tmp_path / "checkpoint" / "state" / "0"
+    assert sorted(os.listdir(state)) == ["0", "1"]
+    assert any(name.endswith(".zip") for name in os.listdir(state / "0"))
