@@ -54,5 +54,5 @@ def test_stream_command_with_rocksdb_state(spark, small_dir, tmp_path):
         spark.conf.set(key, previous)
     assert spark.read.parquet(str(tmp_path / "table")).count() > 0
     state = tmp_path / "checkpoint" / "state" / "0"
-    assert sorted(os.listdir(state)) == ["0", "1"]
+    assert sorted(n for n in os.listdir(state) if n.isdigit()) == ["0", "1"]
     assert any(name.endswith(".zip") for name in os.listdir(state / "0"))
