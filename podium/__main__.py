@@ -89,7 +89,8 @@ def _run_query(spark: SparkSession, args) -> int:
         return 2
     df = QUERIES[args.name](spark, args.data_dir)
     if args.output:
-        df.write.mode("overwrite").parquet(args.output)
+        # Never replaces existing data: the write fails if the path exists.
+        df.write.mode("errorifexists").parquet(args.output)
     else:
         df.show(args.show, truncate=False)
     return 0
@@ -129,7 +130,7 @@ def main(argv: list[str] | None = None) -> int:
     query = sub.add_parser("query", help="run a named query over a data folder")
     query.add_argument("name")
     query.add_argument("--data-dir", required=True, help="folder holding the tables as <name>.parquet")
-    query.add_argument("--output", help="write the result here as Parquet instead of showing it")
+    query.add_argument("--output", help="write the result here as Parquet (a new path) instead of showing it")
     query.add_argument("--show", type=int, default=20)
 
     args = parser.parse_args(argv)
