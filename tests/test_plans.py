@@ -82,3 +82,13 @@ def test_stream_joins_the_dimension_snapshot_in_place(spark, small_dir, tmp_path
     assert "Scan ExistingRDD" in text
     # Only the stream's own records are shuffled to the join.
     assert text.count("Exchange hashpartitioning(athlete_id") == 1
+
+
+def test_dedup_combines_map_side_and_diagnostics_scan_once(spark, small_dir):
+    from podium.plans import diagnostics
+
+    results = athletes.load(spark, small_dir, athletes.RESULTS)
+    silver = plan_text(dedup_rows(clean_string_columns(results)))
+    assert silver.count("HashAggregate") >= 2
+    unmatched = plan_text(diagnostics.unmatched_results(spark, small_dir))
+    assert unmatched.count("athlete_event_results.parquet") == 1
