@@ -63,4 +63,5 @@ QUERIES: dict[str, Query] = {
     "stream_static_join": jobs.stream_static_join,
     "stream_enriched_stats": jobs.stream_enriched_stats,
     "replay_and_stream_stats": jobs.replay_and_stream_stats,
+    "stream_progress": jobs.stream_progress,
 }

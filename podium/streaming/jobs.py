@@ -134,3 +134,36 @@ FROM {DECODED_RESULTS} r JOIN dim ON r.athlete_id = dim.athlete_id
 # Expected result in SQL: the stream's final means over the fact topic, without the
 # processing time.
 STREAM_MESSAGE_MEANS_SQL = TOPIC_STREAM_MEANS_SQL
+
+
+PROGRESS_SCHEMA = (
+    "batch_id bigint, input_records bigint, trigger_ms bigint, state_rows bigint, "
+    "state_rows_updated bigint, state_partitions int"
+)
+
+
+def progress_of(spark: SparkSession, query) -> DataFrame:
+    """One row per trigger a finished query reported: batch id, input
+    records, trigger duration, and the state's total and updated rows and its
+    partition count. Progress reports are small and bounded in number (Spark
+    keeps the most recent ones), so they are read on the driver."""
+    rows = []
+    for p in query.recentProgress:
+        state = p["stateOperators"][0] if p["stateOperators"] else {}
+        rows.append((
+            p["batchId"], p["numInputRows"], p["durationMs"].get("triggerExecution"),
+            state.get("numRowsTotal"), state.get("numRowsUpdated"), state.get("numShufflePartitions"),
+        ))
+    return spark.createDataFrame(rows, PROGRESS_SCHEMA)
+
+
+def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics stream over the whole fact topic, reported per
+    trigger: what each micro-batch read, how long it took and how much state
+    the running means hold."""
+    run = StreamRun(fresh_folder(spark, "stream-progress"))
+    bio = read_table(spark, athletes.table_of(data_dir, athletes.BIO))
+    partials = snapshot_partials(spark, bio, run.dimension)
+    query = start_stats_stream(spark, fact_topic_of(data_dir), partials, run.sinks, run.checkpoint, available_now=True)
+    query.awaitTermination()
+    return progress_of(spark, query).filter(F.col("input_records") > 0)

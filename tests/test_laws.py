@@ -160,3 +160,9 @@ def test_sink_divergence_is_symmetric_difference(spark, small_dir):
         ):
             expected.add(k)
     assert diverged == expected
+
+
+def test_stream_progress_accounts_for_every_record(spark, small_dir):
+    progress = jobs.stream_progress(spark, small_dir).collect()
+    assert sum(r.input_records for r in progress) == athletes.load_topic(spark, athletes.fact_topic(small_dir)).count()
+    assert all(r.state_rows is not None and r.state_rows > 0 for r in progress)
