@@ -37,6 +37,7 @@ from podium.plans.stats import (
     means_of,
     single_facts,
 )
+from podium.session import shared_root
 from podium.sources.files import broadcast_limit
 from podium.sources.tables import TableRef, append_table
 from podium.sources.topics import TopicRef, publish, read_topic_stream
@@ -104,6 +105,7 @@ def snapshot_partials(
     limit = broadcast_limit(spark)
     if limit > 0 and snapshot.count() * PARTIALS_ROW_BYTES <= limit:
         return F.broadcast(snapshot)
+    shared_root(spark)
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     previous = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
