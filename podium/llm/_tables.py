@@ -5,9 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from podium.session import fresh_folder
 
+#: Ids up to this number (16 MB) are sent to every executor, more are joined by shuffle.
+BROADCAST_IDS = 1_000_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder."""
@@ -27,3 +31,10 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
 def vocabulary_path(name: str = "word_bpe_49k.json") -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def rows_with_ids(rows: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows whose ``id_col`` is in ``ids``, a table of that column alone. Few
+    ids travel to the rows; with many, both are shuffled."""
+    ids = written(ids.distinct(), "ids")
+    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, id_col, "left_semi")

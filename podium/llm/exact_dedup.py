@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm._tables import read_table
+from podium.llm._tables import read_table, rows_with_ids
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -73,9 +73,10 @@ def duplicate_groups(
 
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
+    """The rows of ``docs`` that stay, with all their columns. Rows that share
+    their id with the one that stays, stay with it."""
     groups = duplicate_groups(docs, id_col, text_col)
-    return docs.join(groups.where("kept").select(F.col("doc_id").alias(id_col)), id_col, "left_semi")
+    return rows_with_ids(docs, groups.where("kept").select(F.col("doc_id").alias(id_col)), id_col)
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm._tables import read_table, written
+from podium.llm._tables import read_table, rows_with_ids, written
 from podium.llm._words import mixed, shingle_set
 from podium.llm.components import connected_components
 
@@ -40,8 +40,6 @@ FULL_BITS = 8192
 BLOCK_CLASSES = 4096
 #: Partners confirmed for a class in each other group of a band, closest first.
 CLOSEST = 3
-#: Ids up to this number (16 MB) are sent to every executor, more are joined by shuffle.
-BROADCAST_IDS = 1_000_000
 
 _RANDOM = np.random.default_rng(7)
 _FLIPS = _RANDOM.integers(0, 1 << 32, (SAMPLES, 1), np.uint32)
@@ -103,17 +101,10 @@ def signatures(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInPandas(sign, "doc_id long, n_shingles long, set_id binary, bands array<long>, sketch array<long>")
 
 
-def _needed(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """The texts with these ids. Few ids travel to the texts; with many, both are
-    shuffled."""
-    ids = written(ids.distinct(), "candidates")
-    return texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
-
-
 def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose full sets have at least ``percent``
     hundredths of their union in common."""
-    needed = written(_needed(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))), "candidate-texts")
+    needed = written(rows_with_ids(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))), "candidate-texts")
 
     @F.pandas_udf("boolean")
     def similar(columns: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -216,7 +207,7 @@ def _pairs_between_groups(classes: DataFrame, groups: DataFrame, texts: DataFram
         grouped.join(largest, "band").select("band", "id", "component", (F.col("component") != F.col("largest")).alias("outside"), blocks.alias("blocks")),
         "mixed-bands",
     )
-    sketches = written(full_sketches(_needed(texts, rows.select(F.col("id").alias("doc_id"))), words), "full-sketches")
+    sketches = written(full_sketches(rows_with_ids(texts, rows.select(F.col("id").alias("doc_id"))), words), "full-sketches")
     asked = rows.select("band", "id", "component", F.pmod(F.xxhash64("id"), "blocks").alias("block"), F.lit(False).alias("asks"))
     asking = rows.where("outside").select(
         "band", "id", "component", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("asks")
@@ -269,6 +260,12 @@ def near_duplicates(
     )
 
 
+def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` (with ``doc_id`` and ``text``) with one document of each group of
+    near duplicates, the one with the smallest id."""
+    return rows_with_ids(docs, near_duplicates(docs, words, percent).where("kept").select("doc_id"))
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that are similar in their pairs of words."""
     return near_duplicates(read_table(spark, data_dir, "documents"), words=2)

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.llm._tables import read_table
@@ -65,14 +65,11 @@ def fit(sample: pd.DataFrame) -> bytes:
     return weights(z, squares).astype("<f4").tobytes()
 
 
-def score_texts(docs: DataFrame, model: bytes | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher: better) of every whole text.
-    A null or empty text has no n-gram and scores 0.5, as does every text without
-    a model. Repeated rows are all scored; other columns of ``docs`` are ignored."""
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+def score_column(spark: SparkSession, model: bytes | None, text: Column) -> Column:
+    """The score of a text column; 0.5 without a model."""
     if model is None:
-        return texts.select("doc_id", F.lit(0.5).alias("score"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+        return F.lit(0.5)
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -81,14 +78,32 @@ def score_texts(docs: DataFrame, model: bytes | None, id_col: str = "doc_id", te
             z = [float(weights[buckets] @ values) for buckets, values in map(sparse_counts, batch)]
             yield pd.Series(1 / (1 + np.exp(-np.clip(np.array(z, float), -30, 30))))
 
-    return texts.select("doc_id", score("text").alias("score"))
+    return score(F.coalesce(text, F.lit("")))
+
+
+def score_texts(docs: DataFrame, model: bytes | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id`` and ``score`` (0 to 1, higher: better) of every whole text.
+    A null or empty text has no n-gram and scores 0.5, as does every text without
+    a model. Repeated rows are all scored; other columns of ``docs`` are ignored."""
+    score = score_column(docs.sparkSession, model, F.col(text_col))
+    return docs.select(F.col(id_col).alias("doc_id"), score.alias("score"))
+
+
+def learned(docs: DataFrame, labels: DataFrame, held_out: int = 1, parts: int = 3) -> bytes | None:
+    """The model learned from the labelled documents of all parts but one."""
+    known = labels.where(fold("doc_id", parts) != held_out)
+    return fitted(texts_with_labels(docs, known, "quality", SAMPLE_PER_LABEL), fit)
+
+
+def of_good_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without the documents that score as low quality."""
+    return docs.where(score_column(docs.sparkSession, learned(docs, labels), F.col("text")) >= 0.5)
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, held_out: int = 1, parts: int = 3) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` of every document.
     The model learns from labelled documents of all other parts only."""
-    sample = texts_with_labels(docs, labels.where(fold("doc_id", parts) != held_out), "quality", SAMPLE_PER_LABEL)
-    scores = score_texts(docs, fitted(sample, fit))
+    scores = score_texts(docs, learned(docs, labels, held_out, parts))
     return scores.select(
         "doc_id",
         F.coalesce(fold("doc_id", parts) == held_out, F.lit(False)).alias("held_out"),
