@@ -93,8 +93,10 @@ def predict_texts(docs: DataFrame, model: bytes | None, id_col: str = "doc_id",
 def identify_languages(docs: DataFrame, held_out: int = 2, parts: int = 4) -> DataFrame:
     """``doc_id``, ``held_out``, ``lang_pred`` and ``score`` of every document.
     The model learns from the ``text`` and ``lang`` of all other parts only."""
-    known = docs.where(fold("doc_id", parts) != held_out).where("text IS NOT NULL").select("doc_id", "text", "lang")
-    predictions = predict_texts(docs, fitted(labelled_sample(known, "lang", SAMPLE_PER_LANGUAGE), fit))
+    known = docs.where(fold("doc_id", parts) != held_out).where("text IS NOT NULL")
+    sample = labelled_sample(known.select("doc_id", "lang"), "lang", SAMPLE_PER_LANGUAGE).dropDuplicates(["doc_id"])
+    texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(sample), "doc_id")
+    predictions = predict_texts(docs, fitted(texts, fit))
     held = F.coalesce(fold("doc_id", parts) == held_out, F.lit(False))
     return predictions.select("doc_id", held.alias("held_out"), "lang_pred", "score")
 
