@@ -31,7 +31,8 @@ def _run_lake(spark: SparkSession, args) -> int:
 
     lake = Lake(args.lake)
     try:
-        gold = lake_pipeline(spark, {"athlete_bio": args.bio, "athlete_event_results": args.results}, lake)
+        gold = lake_pipeline(spark, {"athlete_bio": args.bio, "athlete_event_results": args.results}, lake,
+                             multi_line=args.multi_line)
     except LakeStepError as exc:
         logging.error("%s", exc)
         return 1
@@ -105,6 +106,7 @@ def main(argv: list[str] | None = None) -> int:
     lake.add_argument("--bio", required=True, help="athlete bio CSV file or folder")
     lake.add_argument("--results", required=True, help="athlete event results CSV file or folder")
     lake.add_argument("--lake", required=True, help="root folder of the lake")
+    lake.add_argument("--multi-line", action="store_true", help="values in the CSV files may hold line breaks")
     lake.add_argument("--show", type=int, default=20)
 
     stream = sub.add_parser("stream", help="running statistics from the fact topic")

@@ -25,7 +25,7 @@ SUM_TYPE = DecimalType(30, 6)
 def parse_measure(c: Column | str) -> Column:
     """Text to DOUBLE: a decimal number gives its value, ``NaN`` gives NaN,
     anything else (empty, ranges such as ``64-69``, lists such as ``71, 70``,
-    NULL) gives NULL. Numeric input is cast to DOUBLE unchanged."""
+    NULL) gives NULL. Cast columns that are numeric already instead."""
     c = as_column(c)
     text = c.cast("string")
     number = F.regexp_extract(text, NUMBER_PATTERN, 1)

@@ -63,11 +63,12 @@ def mean_of_partials(
     group's mean is the total of its sums over the total of its rows, so
     pre-aggregating before a join or a shuffle leaves the means unchanged.
     Sums are decimals; the quotient keeps 14 places before it is rounded
-    half up to DECIMAL(precision, 2), NULL when it does not fit."""
+    half up to DECIMAL(precision, 2), NULL when it does not fit or when a sum
+    is unknown."""
     den = F.sum(rows).cast(DecimalType(19, 0))
     aggs = []
     for name, total in sums.items():
-        mean = F.sum(total).try_cast(SUM_TYPE) / den
+        mean = F.when(F.count(total) == F.count(F.lit(1)), F.sum(total).try_cast(SUM_TYPE)) / den
         if precision is not None:
             mean = round_to_decimal(mean, precision)
         aggs.append(mean.alias(name))

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import NumericType, StringType
 
 from podium.functions.measures import parse_measure
 from podium.functions.text import STRIP_PATTERN, strip_characters
@@ -70,10 +70,12 @@ def stamp_time(df: DataFrame, name: str) -> DataFrame:
 
 
 def coerce_numeric(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Parse the named columns as DOUBLE; unparseable text becomes NULL.
+    """Parse the named columns as DOUBLE; unparseable text becomes NULL, and
+    numeric columns are cast unchanged.
 
     Names that the table lacks are skipped (matched case-sensitively)."""
     present = [c for c in columns if c in df.columns]
     if not present:
         return df
-    return df.withColumns({c: parse_measure(c) for c in present})
+    numeric = {f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)}
+    return df.withColumns({c: F.col(c).cast("double") if c in numeric else parse_measure(c) for c in present})

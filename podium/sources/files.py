@@ -35,8 +35,9 @@ def csv_scan(
     spent on inference; without one, types are inferred (one extra pass), and
     a column with any non-numeric value becomes text. An unquoted empty field
     is NULL and a quoted one an empty string. ``multi_line`` allows line breaks
-    inside quoted values, at the cost of reading each file in one task."""
-    reader = spark.read.options(**CSV_OPTIONS).option("nullValue", CSV_NULL_MARK)
+    inside quoted values, at the cost of reading each file in one task. A row
+    that does not fit the columns raises an error when it is read."""
+    reader = spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").option("nullValue", CSV_NULL_MARK)
     reader = reader.option("multiLine", "true" if multi_line else "false")
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
