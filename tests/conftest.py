@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from podium.session import local_session
 
-TABLES = ("athlete_bio", "athlete_event_results", "result_messages", "stats_changelog", "stats_messages")
+TABLES = ("documents", "athlete_bio", "athlete_event_results", "result_messages", "stats_changelog", "stats_messages")
 
 
 @pytest.fixture(scope="session")
