@@ -11,7 +11,8 @@ No group of similar texts is ever expanded into all its pairs. Texts with equal
 sets are one class. First every class is compared with the most similar of the
 classes that lead its bands; the links found join most of each group. Then only
 bands that still hold several groups are searched for further links between them,
-from the classes outside a band's largest group to all others. Every pair that
+from the classes outside a band's largest group to all others, closest partners
+first, until a class has joined a group or no likely partner in it is left. Every pair that
 shares a band thus ends in one group or is compared by the odd sketches of the full
 sets, which never underrate a similarity.
 """
@@ -38,8 +39,9 @@ SKETCH_BITS = 1024
 FULL_BITS = 8192
 #: Classes of a band that are compared in one block.
 BLOCK_CLASSES = 4096
-#: Partners confirmed for a class in each other group of a band, closest first.
-CLOSEST = 3
+#: Partners first confirmed for a class in each other group of a band, closest first. Where
+#: all of them fail and more are left, the next search takes ``WIDER`` times as many.
+CLOSEST, WIDER = 3, 16
 
 _RANDOM = np.random.default_rng(7)
 _FLIPS = _RANDOM.integers(0, 1 << 32, (SAMPLES, 1), np.uint32)
@@ -159,9 +161,10 @@ def full_sketches(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInPandas(sketch, "id long, n long, full binary")
 
 
-def _closest_outside(group: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Within each block of a band, the pairs of an outsider with the closest
-    members of every other group that its full set may be linked with."""
+def _closest_outside(group: pd.DataFrame, percent: int, closest: int) -> pd.DataFrame:
+    """Within each block of a band, the pairs of an asking class with the
+    ``closest`` members of every other group that its full set may be linked with;
+    ``more`` tells that the group has further such members."""
     pairs = []
     group = group.sort_values(["band", "block", "id"], ignore_index=True)
     bits = np.frombuffer(b"".join(group["full"]), np.uint64).reshape(len(group), -1)
@@ -177,35 +180,48 @@ def _closest_outside(group: pd.DataFrame, percent: int) -> pd.DataFrame:
             fits = (100 * (both - differing) >= percent * (both + differing)) & (components[asked] != components[row])
             if fits.any():
                 near = asked[fits][np.argsort((differing / both)[fits], kind="stable")]
-                seen: dict[int, int] = {}
+                members: dict[int, list[int]] = {}
                 for other in near:
-                    seen[components[other]] = seen.get(components[other], 0) + 1
-                    if seen[components[other]] <= CLOSEST:
-                        pairs.append((ids[row], ids[other]))
-    return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
+                    members.setdefault(components[other], []).append(other)
+                for found in members.values():
+                    pairs += [(ids[row], ids[other], len(found) > closest) for other in found[:closest]]
+    return pd.DataFrame(pairs, columns=["a", "b", "more"]).astype({"a": "int64", "b": "int64", "more": "bool"})
 
 
-def _pairs_between_groups(classes: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Likely links between classes that share a band but are in different groups
-    so far.
-
-    In each band, the classes outside its largest group are compared with all
-    others by the sketches of their full sets. Large bands are cut into blocks,
-    each of which gets all outsiders of the band."""
-    grouped = classes.join(groups, "id", "left").select(
-        "id", F.coalesce("component", "id").alias("component"), F.explode("bands").alias("band")
+def _pairs_between_groups(
+    classes: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int, closest: int, unsettled: DataFrame | None
+) -> DataFrame:
+    """Likely links (``a``, ``b``, ``more``) between classes that share a band but
+    are in different groups so far.
+
+    In each band, the classes outside its largest group, or only the ``unsettled``
+    ones if given, are compared with all others by the sketches of their full sets.
+    Large bands are cut into blocks, each of which gets all asking classes of the
+    band."""
+    if unsettled is None:
+        marked = classes.withColumn("open", F.lit(True))
+    else:
+        marked = classes.join(unsettled.withColumn("open", F.lit(True)), "id", "left")
+    grouped = marked.join(groups, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component"), F.coalesce("open", F.lit(False)).alias("open"), F.explode("bands").alias("band")
     )
     largest = (
         grouped.groupBy("band", "component")
-        .agg(F.count(F.lit(1)).alias("size"))
+        .agg(F.count(F.lit(1)).alias("size"), F.max("open").alias("any_open"))
         .groupBy("band")
-        .agg(F.max_by("component", "size").alias("largest"), F.count(F.lit(1)).alias("groups"), F.sum("size").alias("size"))
-        .where("groups > 1")
+        .agg(
+            F.max_by("component", "size").alias("largest"),
+            F.count(F.lit(1)).alias("groups"),
+            F.sum("size").alias("size"),
+            F.max("any_open").alias("any_open"),
+        )
+        .where("groups > 1 AND any_open")
+        .drop("any_open")
     )
     blocks = F.ceil(F.col("size") / BLOCK_CLASSES)
+    outside = F.col("component") != F.col("largest") if unsettled is None else F.col("open")
     rows = written(
-        grouped.join(largest, "band").select("band", "id", "component", (F.col("component") != F.col("largest")).alias("outside"), blocks.alias("blocks")),
-        "mixed-bands",
+        grouped.join(largest, "band").select("band", "id", "component", outside.alias("outside"), blocks.alias("blocks")), "mixed-bands"
     )
     sketches = written(full_sketches(rows_with_ids(texts, rows.select(F.col("id").alias("doc_id"))), words), "full-sketches")
     asked = rows.select("band", "id", "component", F.pmod(F.xxhash64("id"), "blocks").alias("block"), F.lit(False).alias("asks"))
@@ -214,7 +230,18 @@ def _pairs_between_groups(classes: DataFrame, groups: DataFrame, texts: DataFram
     )
     parts = rows.count() // (4 * BLOCK_CLASSES) + 1
     dealt = asked.unionByName(asking).join(sketches, "id").withColumn("part", F.pmod(F.xxhash64("band", "block"), F.lit(parts)))
-    return dealt.groupBy("part").applyInPandas(lambda group: _closest_outside(group, percent), "a long, b long").distinct()
+    found = dealt.groupBy("part").applyInPandas(lambda group: _closest_outside(group, percent, closest), "a long, b long, more boolean")
+    return found.groupBy("a", "b").agg(F.max("more").alias("more"))
+
+
+def _unsettled(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The classes (``id``) that have not joined a group in which they have more
+    likely partners than those confirmed."""
+    open_pairs = pairs.where("more").select("a", "b")
+    for end in ("a", "b"):
+        ends = groups.select(F.col("id").alias(end), F.col("component").alias(f"group_{end}"))
+        open_pairs = open_pairs.join(ends, end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
+    return open_pairs.where("group_a != group_b").select(F.col("a").alias("id")).distinct()
 
 
 def near_duplicates(
@@ -245,10 +272,17 @@ def near_duplicates(
     links = written(confirmed(best, texts, words, percent), "links")
     groups = connected_components(links)
 
-    between = written(_pairs_between_groups(classes, groups, texts, words, percent), "pairs")
-    if not between.isEmpty():
-        more = confirmed(between, texts, words, percent)
-        groups = connected_components(links.unionByName(more))
+    closest, unsettled = CLOSEST, None
+    while True:
+        between = written(_pairs_between_groups(classes, groups, texts, words, percent, closest, unsettled), "pairs")
+        if between.isEmpty():
+            break
+        links = written(links.unionByName(confirmed(between.select("a", "b"), texts, words, percent)), "links")
+        groups = connected_components(links)
+        unsettled = written(_unsettled(between, groups), "unsettled")
+        if unsettled.isEmpty():
+            break
+        closest *= WIDER
 
     members = classes.select("set_id", "id").join(groups, "id", "left")
     members = members.select("set_id", F.coalesce("component", "id").alias("component"))

@@ -72,6 +72,25 @@ def test_near_duplicates_match_all_pairs(spark, words):
     }
 
 
+def test_later_searches_reach_every_likely_partner(spark):
+    words = " ".join(f"w{i}" for i in range(200))
+    docs = documents(spark, [words, f"{words} a", f"{words} b", f"{words} c"])
+    texts = docs.select("doc_id", "text")
+    classes = near_dedup.signatures(texts, 2).withColumnRenamed("doc_id", "id")
+    groups = spark.createDataFrame([(0, 0), (1, 0), (2, 0)], "id long, component long")
+
+    def search(closest, unsettled):
+        return near_dedup._pairs_between_groups(classes, groups, texts, 2, 80, closest, unsettled)
+
+    first = search(1, None)
+    assert [(r.a, r.more) for r in first.collect()] == [(3, True)]
+    unsettled = near_dedup._unsettled(first, groups)
+    assert [r.id for r in unsettled.collect()] == [3]
+    assert sorted(map(tuple, search(16, unsettled).collect())) == [(3, 0, False), (3, 1, False), (3, 2, False)]
+    joined = groups.unionByName(spark.createDataFrame([(3, 0)], groups.schema))
+    assert near_dedup._unsettled(first, joined).isEmpty()
+
+
 def test_sketches_of_full_sets_never_underrate_similarity():
     rng = np.random.default_rng(1)
     for size in (10, 300, 9000):
