@@ -3,6 +3,8 @@
     python -m podium lake --bio BIO.csv --results RESULTS.csv --lake ROOT
     python -m podium stream --bootstrap HOST:9092 --checkpoint DIR --jdbc-url URL \\
         --bio-jdbc-table athlete_bio [--jdbc-user U --jdbc-password P]
+    python -m podium replay --table RESULTS.parquet --bootstrap HOST:9092 --marker DIR
+    python -m podium report topic --bootstrap HOST:9092
     python -m podium query NAME --data-dir DIR [--output PATH] [--show N]
 """
 
@@ -77,11 +79,50 @@ def _run_stream(spark: SparkSession, args) -> int:
     query = start_stats_stream(
         spark, facts, partials, StreamSinks(out, table), args.checkpoint,
         available_now=args.available_now, interval=args.interval, state_partitions=args.state_partitions,
+        max_per_trigger=args.max_per_trigger,
     )
     query.awaitTermination()
     return 0
 
 
+def _run_replay(spark: SparkSession, args) -> int:
+    from podium.sources.topics import TopicRef
+    from podium.streaming.replay import UnfinishedPublish, publish_once
+
+    try:
+        topic = TopicRef(args.topic, bootstrap_servers=args.bootstrap, path=args.topic_path)
+    except ValueError as exc:
+        logging.error("%s: give --bootstrap or --topic-path", exc)
+        return 2
+    try:
+        publish_once(spark, spark.read.parquet(args.table), topic, args.key, args.marker)
+    except UnfinishedPublish as exc:
+        logging.error("%s", exc)
+        return 1
+    return 0
+
+
+def _run_report(spark: SparkSession, args) -> int:
+    from podium.plans.reports import database_report_of, topic_report_of
+    from podium.sources.jdbc import JdbcTable
+    from podium.sources.tables import TableRef
+    from podium.sources.topics import TopicRef
+
+    props = {k: v for k, v in (("user", args.jdbc_user), ("password", args.jdbc_password)) if v}
+    try:
+        if args.source == "table":
+            jdbc = JdbcTable(args.jdbc_url, args.name or "enriched_athlete_stats", props) if args.jdbc_url else None
+            report = database_report_of(spark, TableRef(jdbc=jdbc, path=args.path))
+        else:
+            topic = TopicRef(args.name or "enriched_athlete_data", bootstrap_servers=args.bootstrap, path=args.path)
+            report = topic_report_of(spark, topic)
+    except ValueError as exc:
+        logging.error("%s: give --path, or --jdbc-url for a table and --bootstrap for a topic", exc)
+        return 2
+    report.show(args.show, truncate=False)
+    return 0
+
+
 def _run_query(spark: SparkSession, args) -> int:
     from podium.catalog import QUERIES
 
@@ -126,9 +167,28 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--table-path", help="Parquet folder of the result table")
     stream.add_argument("--interval", default="30 seconds")
     stream.add_argument("--available-now", action="store_true", help="process what is available, then stop")
+    stream.add_argument("--max-per-trigger", type=int, help="most Kafka records, or files of a file topic, in one trigger")
     stream.add_argument("--state-partitions", type=int, help="partitions of the per-group state")
     stream.add_argument("--rocksdb-state", action="store_true", help="keep the state in RocksDB, off the heap")
 
+    replay = sub.add_parser("replay", help="publish a table into a topic, once")
+    replay.add_argument("--table", required=True, help="the table as Parquet")
+    replay.add_argument("--key", default="athlete_id", help="column that keys the messages")
+    replay.add_argument("--topic", default="athlete_event_results")
+    replay.add_argument("--bootstrap", help="Kafka bootstrap servers")
+    replay.add_argument("--topic-path", help="folder of a file topic")
+    replay.add_argument("--marker", required=True, help="new folder that records the publish; once there, nothing is published")
+
+    report = sub.add_parser("report", help="counts over the result table or the result topic")
+    report.add_argument("source", choices=["table", "topic"])
+    report.add_argument("--name", help="name of the database table or topic")
+    report.add_argument("--path", help="folder of the table's or topic's files")
+    report.add_argument("--jdbc-url")
+    report.add_argument("--jdbc-user")
+    report.add_argument("--jdbc-password")
+    report.add_argument("--bootstrap", help="Kafka bootstrap servers")
+    report.add_argument("--show", type=int, default=60)
+
     query = sub.add_parser("query", help="run a named query over a data folder")
     query.add_argument("name")
     query.add_argument("--data-dir", required=True, help="folder holding the tables as <name>.parquet")
@@ -138,7 +198,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(levelname)s %(name)s: %(message)s")
     spark = _session(args.master)
-    runner = {"lake": _run_lake, "stream": _run_stream, "query": _run_query}[args.command]
+    runner = {
+        "lake": _run_lake, "stream": _run_stream, "replay": _run_replay, "report": _run_report, "query": _run_query
+    }[args.command]
     return runner(spark, args)
 
 

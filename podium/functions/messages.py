@@ -14,7 +14,6 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
-    VariantType,
 )
 
 from podium.functions._cols import as_column
@@ -77,10 +76,34 @@ def _kind_accepted(kind: Column, data_type) -> Column:
     return kind.isNotNull()
 
 
+def _sealed(text: Column) -> Column:
+    """``text`` parsed as the first item of a JSON array that ends in a hash of
+    the text. Spark's parser stops after the first complete value; text that
+    goes on behind it breaks the array or moves the hash."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def _unsealed(sealed: Column, seal: Column) -> Column:
+    return F.when(F.try_variant_get(sealed, "$[1]", "bigint") == seal, F.try_variant_get(sealed, "$[0]", "variant"))
+
+
 def parse_json(value: Column | str) -> Column:
     """A message value (bytes or text) parsed into Spark's VARIANT type,
-    which keeps each field's JSON kind; NULL when it is not JSON."""
-    return F.try_parse_json(as_column(value).cast("string"))
+    which keeps each field's JSON kind. NULL unless the value is exactly one
+    standard JSON value: text behind it, single quotes, a bare NaN or a field
+    that occurs twice give NULL."""
+    text = as_column(value).cast("string")
+    return _unsealed(_sealed(text), F.xxhash64(text))
+
+
+def with_parsed_json(df: DataFrame, value: str, keep: Sequence[Column | str] = ()) -> DataFrame:
+    """``keep`` and the value column parsed as by :func:`parse_json`, named
+    ``_json``. The projections are apart so that each value is parsed once,
+    however many fields are taken from it."""
+    text = F.col(value).cast("string")
+    sealed = df.select(*keep, _sealed(text).alias("_sealed"), F.xxhash64(text).alias("_seal"))
+    kept = [c for c in sealed.columns if c not in ("_sealed", "_seal")]
+    return sealed.select(*kept, _unsealed(F.col("_sealed"), F.col("_seal")).alias("_json"))
 
 
 def variant_as(value: Column | str, data_type) -> Column:
@@ -100,18 +123,14 @@ def json_field(parsed: Column | str, name: str, data_type) -> Column:
     return variant_as(F.variant_get(as_column(parsed), f"$.{name}", "variant"), data_type)
 
 
-def _variant_schema(schema: StructType) -> StructType:
-    return StructType([StructField(f.name, VariantType()) for f in schema.fields])
-
-
 def decode_json(value: Column | str, schema: StructType) -> Column:
     """A message value decoded into a struct with a fixed schema, each field
     strictly typed as in :func:`variant_as`; a value that is not one JSON
     object gives NULL in every field. For whole tables prefer
     :func:`decode_fields`, which parses each value once however many fields
     it extracts."""
-    fields = F.from_json(as_column(value).cast("string"), _variant_schema(schema))
-    return F.struct(*[variant_as(fields.getField(f.name), f.dataType).alias(f.name) for f in schema.fields])
+    parsed = parse_json(value)
+    return F.struct(*[json_field(parsed, f.name, f.dataType).alias(f.name) for f in schema.fields])
 
 
 def decode_fields(
@@ -119,16 +138,12 @@ def decode_fields(
 ) -> DataFrame:
     """Decode a value column into the schema's columns, after ``keep``.
 
-    One streaming JSON parse per value extracts only the schema's fields,
-    each as a VARIANT that remembers its JSON kind; the typed columns are
-    then taken from those (see :func:`variant_as`). The parse sits in a
-    projection of its own, which the optimizer keeps apart because the parse
-    is too costly to repeat per field."""
-    parsed = df.select(*keep, F.from_json(F.col(value).cast("string"), _variant_schema(schema)).alias("_json"))
+    Each value is parsed once, by the rules of :func:`parse_json`; the typed
+    columns are then taken from it (see :func:`variant_as`). A value that is
+    not one JSON object gives NULL in every column."""
+    parsed = with_parsed_json(df, value, keep)
     kept = [c for c in parsed.columns if c != "_json"]
-    return parsed.select(
-        *kept, *[variant_as(F.col("_json").getField(f.name), f.dataType).alias(f.name) for f in schema.fields]
-    )
+    return parsed.select(*kept, *[json_field("_json", f.name, f.dataType).alias(f.name) for f in schema.fields])
 
 
 def is_json_object(value: Column | str) -> Column:

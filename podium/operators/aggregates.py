@@ -75,6 +75,11 @@ def mean_of_partials(
     return df.groupBy(*keys).agg(*aggs)
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """A SHA-256 digest of a row's ``columns``, in which NULL and empty text differ."""
+    return F.sha2(F.to_json(F.struct(*columns)), 256)
+
+
 def dedup_rows(df: DataFrame) -> DataFrame:
     """Keep one row of each set of rows equal in every column.
 

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.measures import is_valid_measure, parse_measure
-from podium.functions.messages import RESULT_MESSAGE_SCHEMA, json_field, parse_json
+from podium.functions.messages import RESULT_MESSAGE_SCHEMA, json_field, with_parsed_json
 from podium.functions.text import strip_characters
+from podium.operators.aggregates import row_digest
 from podium.operators.filters import failed_measures
 from podium.operators.joins import left_join_spread_nulls
 from podium.plans import athletes
@@ -96,18 +97,11 @@ WHERE r.athlete_id IS NULL OR s.any_valid IS NULL OR s.any_valid = 0
 def conflicting_ids(bio: DataFrame) -> DataFrame:
     """Ids with at least two distinct bio rows: how many versions and rows.
 
-    Only ids with two or more rows can conflict. Counting rows per id moves
-    just (id, count) pairs; the whole rows of the repeated ids are then
-    picked with a semi join (broadcast when adaptive execution sees the id
-    list is small) and only those are compared column by column, so the
-    long text columns of the other rows never cross the network."""
-    per_id = bio.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("rows"))
-    repeated = per_id.filter(F.col("rows") >= 2)
-    candidates = bio.join(repeated.select("athlete_id"), "athlete_id", "left_semi")
-    versions = candidates.dropDuplicates().groupBy("athlete_id").agg(F.count(F.lit(1)).alias("versions"))
-    return versions.filter(F.col("versions") >= 2).join(repeated, "athlete_id").select(
-        "athlete_id", "versions", "rows"
-    )
+    The table is scanned once. Rows are told apart by a SHA-256 digest of
+    all their columns, so no long text crosses the network."""
+    per_version = bio.groupBy("athlete_id", row_digest(bio.columns).alias("_digest")).agg(F.count(F.lit(1)).alias("_n"))
+    per_id = per_version.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("versions"), F.sum("_n").alias("rows"))
+    return per_id.filter(F.col("versions") >= 2)
 
 
 def conflicting_bio_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +205,7 @@ def dropped(messages: DataFrame, bio: DataFrame) -> DataFrame:
     The valid ids are reduced to one row each before the left join, so every
     message appears once; messages without an id are spread, not piled into
     one join partition."""
-    parsed = messages.select("topic", "partition", "offset", parse_json("value").alias("_json"))
+    parsed = with_parsed_json(messages, "value", ["topic", "partition", "offset"])
     decoded = parsed.select(
         "topic", "partition", "offset",
         F.coalesce(F.schema_of_variant("_json").startswith("OBJECT"), F.lit(False)).alias("_object"),

@@ -21,6 +21,8 @@ from podium.plans import athletes, lake
 from podium.plans.quality import log_sample
 from podium.plans.sinks import decode_stats
 from podium.plans.sql_parts import default_label as label_sql
+from podium.sources.tables import TableRef, read_table
+from podium.sources.topics import TopicRef
 
 log = logging.getLogger(__name__)
 
@@ -214,9 +216,15 @@ def gold_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def database_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report over the result table: row count, top ten sports and
-    countries, and rows per medal status. Counts count changelog rows."""
-    table = athletes.load(spark, data_dir, athletes.STATS_CHANGELOG)
+    """:func:`database_report_of` the result table of a data folder."""
+    return database_report_of(spark, athletes.table_of(data_dir, athletes.STATS_CHANGELOG))
+
+
+def database_report_of(spark: SparkSession, source: TableRef) -> DataFrame:
+    """Report over a result table, in a database or a folder: row count, top
+    ten sports and countries, and rows per medal status. Counts count
+    changelog rows."""
+    table = read_table(spark, source)
     log_sample(table, athletes.STATS_TABLE, 20)
     return _stack(
         [
@@ -229,9 +237,14 @@ def database_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report over the result topic: message count and the ten most frequent
-    keys, decoded from UTF-8."""
-    messages = athletes.load_topic(spark, athletes.stats_topic(data_dir))
+    """:func:`topic_report_of` the result topic of a data folder."""
+    return topic_report_of(spark, athletes.stats_topic(data_dir))
+
+
+def topic_report_of(spark: SparkSession, topic: TopicRef) -> DataFrame:
+    """Report over a result topic, in Kafka or a folder: message count and the
+    ten most frequent keys, decoded from UTF-8."""
+    messages = athletes.load_topic(spark, topic)
     log_sample(decode_stats(messages).drop("partition", "offset"), athletes.STATS_TOPIC, 10)
     keys = messages.select(F.col("key").cast("string").alias("key"))
     return _stack([_section_total(messages, "message_count"), _section_top(keys, "top_keys", "key", 10)])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -88,6 +89,18 @@ def broadcast_limit(spark: SparkSession) -> int:
     return size_in_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists. Any other trouble in reading it, such as
+    missing rights or a storage fault, is raised, not taken for absence."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def parquet_scan(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a Parquet table; naming ``columns`` prunes the scan."""
     df = spark.read.parquet(path)

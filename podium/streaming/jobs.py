@@ -6,15 +6,20 @@ folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
+from podium.functions.messages import STATS_MESSAGE_SCHEMA
 from podium.plans import athletes
 from podium.plans.enrich import STREAM_DIM_CTE, TOPIC_STREAM_MEANS_SQL
 from podium.plans.sql_parts import DECODED_RESULTS
+from podium.plans.stats import STREAM_SPEC
 from podium.session import fresh_folder
+from podium.sources.files import path_exists
 from podium.sources.tables import TableRef, read_table
 from podium.sources.topics import TopicRef
 from podium.streaming.pipeline import (
@@ -69,7 +74,15 @@ def run_stats(
         spark, source, partials, run.sinks, run.checkpoint, available_now=True, max_per_trigger=max_per_trigger
     )
     query.awaitTermination()
-    return latest_delivered(spark.read.parquet(run.sinks.table.path))
+    return delivered_stats(spark, run)
+
+
+def delivered_stats(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """The latest delivered row per group; no rows if the topic held no record."""
+    path = run.sinks.table.path
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], STATS_MESSAGE_SCHEMA).select(*STREAM_SPEC.output_columns)
+    return latest_delivered(spark.read.parquet(path))
 
 
 def stream_enriched_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +135,7 @@ def replay_and_stream_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_once(spark, athletes.load(spark, data_dir, athletes.RESULTS), topic, "athlete_id", f"{run.root}/published")
     query = start_stats_stream(spark, topic, partials, run.sinks, run.checkpoint, available_now=True)
     query.awaitTermination()
-    return latest_delivered(spark.read.parquet(run.sinks.table.path))
+    return delivered_stats(spark, run)
 
 
 STREAM_STATIC_JOIN_SQL = f"""
@@ -142,19 +155,43 @@ PROGRESS_SCHEMA = (
 )
 
 
-def progress_of(spark: SparkSession, query) -> DataFrame:
-    """One row per trigger a finished query reported: batch id, input
-    records, trigger duration, and the state's total and updated rows and its
-    partition count. Progress reports are small and bounded in number (Spark
-    keeps the most recent ones), so they are read on the driver."""
-    rows = []
-    for p in query.recentProgress:
-        state = p["stateOperators"][0] if p["stateOperators"] else {}
-        rows.append((
-            p["batchId"], p["numInputRows"], p["durationMs"].get("triggerExecution"),
-            state.get("numRowsTotal"), state.get("numRowsUpdated"), state.get("numShufflePartitions"),
-        ))
-    return spark.createDataFrame(rows, PROGRESS_SCHEMA)
+class ProgressLog(StreamingQueryListener):
+    """Keeps the report of every trigger of a session's streams, one small row
+    each; a query itself remembers only its latest ones."""
+
+    def __init__(self) -> None:
+        self._rows: dict[str, list[tuple]] = {}
+        self._ended: set[str] = set()
+        self._news = threading.Condition()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        state = p.stateOperators[0] if p.stateOperators else None
+        sizes = (state.numRowsTotal, state.numRowsUpdated, state.numShufflePartitions) if state else (None, None, None)
+        with self._news:
+            rows = self._rows.setdefault(str(p.runId), [])
+            rows.append((p.batchId, p.numInputRows, p.durationMs.get("triggerExecution"), *sizes))
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        with self._news:
+            self._ended.add(str(event.runId))
+            self._news.notify_all()
+
+    def of(self, spark: SparkSession, query: StreamingQuery, timeout: float = 60) -> DataFrame:
+        """One row per trigger of a finished query: batch id, input records,
+        trigger duration, and the state's total and updated rows and its
+        partition count. Reports arrive a moment after the query's end."""
+        run = str(query.runId)
+        with self._news:
+            if not self._news.wait_for(lambda: run in self._ended, timeout):
+                raise TimeoutError(f"the reports of stream {run} are incomplete")
+            return spark.createDataFrame(self._rows.get(run, []), PROGRESS_SCHEMA)
 
 
 def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,6 +201,13 @@ def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StreamRun(fresh_folder(spark, "stream-progress"))
     bio = read_table(spark, athletes.table_of(data_dir, athletes.BIO))
     partials = snapshot_partials(spark, bio, run.dimension)
-    query = start_stats_stream(spark, fact_topic_of(data_dir), partials, run.sinks, run.checkpoint, available_now=True)
-    query.awaitTermination()
-    return progress_of(spark, query).filter(F.col("input_records") > 0)
+    reports = ProgressLog()
+    spark.streams.addListener(reports)
+    try:
+        query = start_stats_stream(
+            spark, fact_topic_of(data_dir), partials, run.sinks, run.checkpoint, available_now=True
+        )
+        query.awaitTermination()
+        return reports.of(spark, query).filter(F.col("input_records") > 0)
+    finally:
+        spark.streams.removeListener(reports)

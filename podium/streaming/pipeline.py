@@ -38,7 +38,7 @@ from podium.plans.stats import (
     single_facts,
 )
 from podium.session import shared_root
-from podium.sources.files import broadcast_limit
+from podium.sources.files import broadcast_limit, path_exists
 from podium.sources.tables import TableRef, append_table
 from podium.sources.topics import TopicRef, publish, read_topic_stream
 
@@ -57,12 +57,13 @@ class StreamSinks:
     key: str = "sport"
 
 
-def _completed(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.text(f"{path}/_SUCCESS").take(1)
-        return True
-    except Exception:
-        return False
+def _write_once(spark: SparkSession, snapshot: DataFrame, path: str) -> None:
+    """Write ``snapshot`` unless a finished one is there. Its end is recorded
+    beside it, as not every committer leaves a ``_SUCCESS`` file."""
+    done = f"{path.rstrip('/')}-complete"
+    if not path_exists(spark, done) and not path_exists(spark, f"{path}/_SUCCESS"):
+        snapshot.write.mode("overwrite").parquet(path)
+        spark.range(1).write.mode("overwrite").parquet(done)
 
 
 def snapshot_dimension(spark: SparkSession, bio: DataFrame, path: str) -> DataFrame:
@@ -71,8 +72,7 @@ def snapshot_dimension(spark: SparkSession, bio: DataFrame, path: str) -> DataFr
     The stream joins this one snapshot for its whole life, restarts
     included: a completed snapshot at ``path`` is reused, never refreshed,
     and a lost executor re-reads the snapshot, not the source."""
-    if not _completed(spark, path):
-        valid_dimension(bio).write.mode("overwrite").parquet(path)
+    _write_once(spark, valid_dimension(bio), path)
     return spark.read.parquet(path)
 
 
@@ -99,8 +99,7 @@ def snapshot_partials(
     shuffles only its own records. That layout is built with adaptive
     execution paused (it would hide the partitioning from the planner) and
     the setting is restored."""
-    if not _completed(spark, path):
-        dimension_partials(valid_dimension(bio), spec).write.mode("overwrite").parquet(path)
+    _write_once(spark, dimension_partials(valid_dimension(bio), spec), path)
     snapshot = spark.read.parquet(path)
     limit = broadcast_limit(spark)
     if limit > 0 and snapshot.count() * PARTIALS_ROW_BYTES <= limit:

@@ -7,12 +7,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.functions.messages import encode_message
-from podium.sources.files import ensure_parallelism
+from podium.sources.files import ensure_parallelism, path_exists
 from podium.sources.topics import TopicRef, publish
 
 log = logging.getLogger(__name__)
 
 
+class UnfinishedPublish(RuntimeError):
+    """A publish was started before and has left no record of its end."""
+
+
 def table_to_topic(df: DataFrame, topic: TopicRef, key: str) -> DataFrame:
     """Publish every row of ``df`` as a message keyed by ``key`` whose value
     is the whole row as JSON; returns the messages that were published.
@@ -28,13 +32,20 @@ def publish_once(spark: SparkSession, df: DataFrame, topic: TopicRef, key: str,
     """Publish ``df`` unless the ``marker`` folder records an earlier publish.
 
     Starting or restarting a stream never publishes; this separate step does,
-    at most once per marker. Returns whether it published."""
-    try:
-        spark.read.parquet(marker).take(1)
+    at most once per marker. Returns whether it published. The start is
+    recorded too, beside the marker: if an earlier publish stopped halfway,
+    :class:`UnfinishedPublish` is raised, since publishing again would repeat
+    the messages already sent."""
+    if path_exists(spark, marker):
         log.info("topic %s already replayed (marker %s)", topic.name, marker)
         return False
-    except Exception:
-        pass
+    started = f"{marker.rstrip('/')}-started"
+    if path_exists(spark, started):
+        raise UnfinishedPublish(
+            f"an earlier publish to {topic.name} did not finish: empty the topic and name a new marker, or keep what it holds"
+        )
+    record = spark.createDataFrame([(topic.name,)], "topic string")
+    record.write.parquet(started)
     table_to_topic(df, topic, key)
-    spark.createDataFrame([(topic.name,)], "topic string").write.mode("overwrite").parquet(marker)
+    record.write.parquet(marker)
     return True

@@ -56,3 +56,13 @@ def test_stream_command_with_rocksdb_state(spark, small_dir, tmp_path):
     state = tmp_path / "checkpoint" / "state" / "0"
     assert sorted(n for n in os.listdir(state) if n.isdigit()) == ["0", "1"]
     assert any(name.endswith(".zip") for name in os.listdir(state / "0"))
+
+
+def test_replay_and_report_commands(spark, small_dir, tmp_path):
+    topic = str(tmp_path / "topic")
+    args = ["replay", "--table", f"{small_dir}/athlete_event_results.parquet", "--topic-path", topic, "--marker", str(tmp_path / "done")]
+    assert main(args) == 0 and main(args) == 0
+    assert spark.read.parquet(topic).count() == spark.read.parquet(f"{small_dir}/athlete_event_results.parquet").count()
+    assert main(["report", "topic", "--path", topic]) == 0
+    assert main(["report", "table", "--path", f"{small_dir}/stats_changelog.parquet"]) == 0
+    assert main(["report", "table"]) == 2

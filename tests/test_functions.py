@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from podium.functions import default_label, parse_measure, round_to_decimal, strip_characters
-from podium.functions.messages import RESULT_MESSAGE_SCHEMA, STATS_MESSAGE_SCHEMA, decode_json, encode_message, is_json_object
+from podium.functions.messages import RESULT_MESSAGE_SCHEMA, STATS_MESSAGE_SCHEMA, decode_fields, decode_json, encode_message, is_json_object
 
 
 def one_column(spark, values, type_="string"):
@@ -96,6 +96,18 @@ def test_decode_result_message(spark):
     assert [r.o for r in rows] == [True, True, False, False, False, True, True, False]
 
 
+def test_only_one_whole_json_object_is_decoded(spark):
+    good = ['{"athlete_id":1}', ' {"athlete_id":1} ']
+    bad = [
+        '{"athlete_id":1} trailing', '{"athlete_id":1}{"athlete_id":2}', '{"athlete_id":1},{"athlete_id":2}',
+        '{"athlete_id":1}] rest', "{'athlete_id':1}", '{"athlete_id":1,"year":NaN}', '{"athlete_id":1,"athlete_id":1}', "",
+    ]
+    df = one_column(spark, good + bad)
+    decoded = [r.athlete_id for r in decode_fields(df, "v", RESULT_MESSAGE_SCHEMA).collect()]
+    assert decoded == [1] * len(good) + [None] * len(bad)
+    assert [r.o for r in df.select(is_json_object("v").alias("o")).collect()] == [True] * len(good) + [False] * len(bad)
+
+
 def test_decode_stats_message_decimals_and_time(spark):
     values = [
         '{"sport":"Judo","avg_height":181.666,"avg_weight":1000.0,"timestamp":"2026-03-02T10:00:00.123Z"}',

@@ -138,3 +138,54 @@ def test_snapshot_is_reused_after_restart(spark, tmp_path):
     path = str(tmp_path / "dim")
     assert [r.athlete_id for r in snapshot_dimension(spark, first, path).collect()] == [1]
     assert [r.athlete_id for r in snapshot_dimension(spark, later, path).collect()] == [1]
+
+
+def test_table_is_published_once_or_reported_as_unfinished(spark, tmp_path):
+    import pytest
+
+    from podium.streaming.replay import UnfinishedPublish, publish_once
+
+    table = spark.createDataFrame([(1, "Rowing")], "athlete_id bigint, sport string")
+    topic = TopicRef(name="facts", path=str(tmp_path / "topic"))
+    marker = str(tmp_path / "marker")
+    assert publish_once(spark, table, topic, "athlete_id", marker)
+    assert not publish_once(spark, table, topic, "athlete_id", marker)
+    assert spark.read.parquet(topic.path).count() == 1
+
+    # A publish that fails halfway is not repeated by the next start.
+    blocked = tmp_path / "blocked"
+    blocked.write_text("not a folder")
+    with pytest.raises(Exception):
+        publish_once(spark, table, TopicRef(name="facts", path=str(blocked)), "athlete_id", f"{marker}2")
+    with pytest.raises(UnfinishedPublish):
+        publish_once(spark, table, topic, "athlete_id", f"{marker}2")
+    assert spark.read.parquet(topic.path).count() == 1
+
+
+def test_every_trigger_is_reported_and_an_empty_topic_gives_no_rows(spark, tmp_path):
+    from podium.streaming.jobs import ProgressLog, StreamRun, run_stats
+
+    bio = spark.createDataFrame([(1, "M", "180", "75")], "athlete_id bigint, sex string, height string, weight string")
+    topic = TopicRef(name="athlete_event_results", path=str(tmp_path / "topic"))
+    spark.createDataFrame([], RECORD_SCHEMA).write.parquet(topic.path)
+    empty = run_stats(spark, topic, bio, StreamRun(str(tmp_path / "empty")))
+    assert empty.count() == 0 and "avg_height" in empty.columns
+
+    for number in range(3):
+        write_batch(spark, topic.path, number, BATCHES[0][:1])
+    run_folder = StreamRun(str(tmp_path / "run"))
+    dim = snapshot_partials(spark, bio, run_folder.dimension)
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    spark.conf.set(kept, "1")
+    reports = ProgressLog()
+    spark.streams.addListener(reports)
+    try:
+        query = start_stats_stream(
+            spark, topic, dim, run_folder.sinks, run_folder.checkpoint, available_now=True, max_per_trigger=1
+        )
+        query.awaitTermination()
+        rows = reports.of(spark, query).where("input_records > 0").collect()
+    finally:
+        spark.streams.removeListener(reports)
+        spark.conf.unset(kept)
+    assert len(rows) == 3 and all(r.input_records == 1 for r in rows)
