@@ -12,7 +12,10 @@ sets are one class. First every class is compared with the most similar of the
 classes that lead its bands; the links found join most of each group. Then only
 bands that still hold several groups are searched for further links between them,
 from the classes outside a band's largest group to all others, closest partners
-first, until a class has joined a group or no likely partner in it is left. Every pair that
+first, until a class has joined a group or no likely partner in it is left. A band in
+which too many classes would ask is split by the rarest runs of words of its texts, of
+which similar sets always share one, so large families of texts made from one
+template are not compared all with all. Every pair that
 shares a band thus ends in one group or is compared by the odd sketches of the full
 sets, which never underrate a similarity.
 """
@@ -37,8 +40,11 @@ SAMPLES = BANDS * BAND_SAMPLES
 SKETCH_BITS = 1024
 #: Bits of the odd sketch of a full set.
 FULL_BITS = 8192
-#: Classes of a band that are compared in one block.
+#: Most classes on either side of a block, in which all of one side are compared with all
+#: of the other. A band in which more than these ask is split by rare runs.
 BLOCK_CLASSES = 4096
+#: Cells in which runs of words are counted to tell rare ones from common ones.
+RARITY_CELLS = 1 << 18
 #: Partners first confirmed for a class in each other group of a band, closest first. Where
 #: all of them fail and more are left, the next search takes ``WIDER`` times as many.
 CLOSEST, WIDER = 3, 16
@@ -162,14 +168,14 @@ def full_sketches(texts: DataFrame, words: int) -> DataFrame:
 
 
 def _closest_outside(group: pd.DataFrame, percent: int, closest: int) -> pd.DataFrame:
-    """Within each block of a band, the pairs of an asking class with the
+    """Within each block of a key, the pairs of an asking class with the
     ``closest`` members of every other group that its full set may be linked with;
     ``more`` tells that the group has further such members."""
     pairs = []
-    group = group.sort_values(["band", "block", "id"], ignore_index=True)
+    group = group.sort_values(["key", "block", "id"], ignore_index=True)
     bits = np.frombuffer(b"".join(group["full"]), np.uint64).reshape(len(group), -1)
     ids, components, sizes, asks = (group[c].to_numpy() for c in ("id", "component", "n", "asks"))
-    place = group[["band", "block"]].to_numpy()
+    place = group[["key", "block"]].to_numpy()
     edges = np.flatnonzero((place[1:] != place[:-1]).any(axis=1)) + 1
     for start, end in zip([0, *edges], [*edges, len(group)]):
         rows = np.arange(start, end)
@@ -188,6 +194,82 @@ def _closest_outside(group: pd.DataFrame, percent: int, closest: int) -> pd.Data
     return pd.DataFrame(pairs, columns=["a", "b", "more"]).astype({"a": "int64", "b": "int64", "more": "bool"})
 
 
+def rare_runs(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The rarest runs of words (``key``) of each text (``id``). Two sets with at least
+    ``percent`` hundredths of their union in common always share one that is among the
+    ``first`` of the smaller set.
+
+    This holds for any order of the runs that is the same for all texts, so rarity may
+    be counted roughly: a common run in its cell makes a rare one look common."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(RARITY_CELLS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(counts, (shingle_set(text, words) % np.uint64(RARITY_CELLS)).astype(np.int64), 1)
+        cells = np.flatnonzero(counts)
+        yield pd.DataFrame({"cell": cells, "n": counts[cells]})
+
+    counts = np.zeros(RARITY_CELLS, np.int64)
+    for cell, n in texts.mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect():
+        counts[cell] = n
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                runs = shingle_set(text, words)
+                order = np.lexsort((runs, shared.value[(runs % np.uint64(RARITY_CELLS)).astype(np.int64)]))
+                # The least overlap with a smaller set, and with one that is not smaller.
+                with_smaller = -(-percent * len(runs) // 100)
+                with_larger = -(-2 * percent * len(runs) // (100 + percent))
+                chosen = runs[order[: len(runs) - with_smaller + 1]]
+                first = np.arange(len(chosen)) <= len(runs) - with_larger
+                yield pd.DataFrame({"id": doc_id, "key": chosen.view(np.int64), "first": first})
+
+    return texts.mapInPandas(rarest, "id long, key long, first boolean")
+
+
+def _in_mixed_keys(keyed: DataFrame, all_open: bool) -> DataFrame:
+    """The rows of ``keyed`` (``key``, ``id``, ``component``, ``open``) whose key holds
+    several groups, with ``asks``, whether the class looks for partners, and
+    ``askers``, the number of those under the key. If all are open, only the classes
+    outside the key's largest group ask."""
+    groups = keyed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size"), F.count_if("open").alias("n_open"))
+    askers = F.sum("size") - F.max("size") if all_open else F.sum("n_open")
+    keys = groups.groupBy("key").agg(
+        F.max_by("component", "size").alias("largest"), F.count(F.lit(1)).alias("groups"), askers.alias("askers")
+    )
+    asks = F.col("component") != F.col("largest") if all_open else F.col("open")
+    return keyed.join(keys.where("groups > 1 AND askers > 0").drop("groups"), "key").withColumn("asks", asks).drop("largest")
+
+
+def _in_blocks(sides: DataFrame) -> DataFrame:
+    """The asking and asked classes of each key (``key``, ``id``, ``component``,
+    ``asks``), copied so that each of the first meets each of the second in one
+    ``block``. No block has many more than ``BLOCK_CLASSES`` of either."""
+    cuts = (
+        sides.groupBy("key")
+        .agg(
+            F.ceil(F.count_if("asks") / BLOCK_CLASSES).alias("asking"),
+            F.ceil(F.count_if(~F.col("asks")) / BLOCK_CLASSES).alias("asked"),
+        )
+        .where("asking > 0 AND asked > 0")
+    )
+    own, other = (F.when(F.col("asks"), F.col(a)).otherwise(F.col(b)) for a, b in (("asking", "asked"), ("asked", "asking")))
+    placed = sides.join(cuts, "key").select(
+        "key",
+        "id",
+        "component",
+        "asks",
+        "asked",
+        F.pmod(F.xxhash64("id"), own).alias("own"),
+        F.explode(F.sequence(F.lit(0).cast("long"), other - 1)).alias("other"),
+    )
+    block = F.when(F.col("asks"), F.col("own") * F.col("asked") + F.col("other")).otherwise(F.col("other") * F.col("asked") + F.col("own"))
+    return placed.select("key", "id", "component", "asks", block.alias("block"))
+
+
 def _pairs_between_groups(
     classes: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int, closest: int, unsettled: DataFrame | None
 ) -> DataFrame:
@@ -196,40 +278,44 @@ def _pairs_between_groups(
 
     In each band, the classes outside its largest group, or only the ``unsettled``
     ones if given, are compared with all others by the sketches of their full sets.
-    Large bands are cut into blocks, each of which gets all asking classes of the
-    band."""
-    if unsettled is None:
+    Where more ask than fit a block, the classes are compared with those that share
+    a rare run instead, which leaves out no link."""
+    all_open = unsettled is None
+    if all_open:
         marked = classes.withColumn("open", F.lit(True))
     else:
         marked = classes.join(unsettled.withColumn("open", F.lit(True)), "id", "left")
     grouped = marked.join(groups, "id", "left").select(
-        "id", F.coalesce("component", "id").alias("component"), F.coalesce("open", F.lit(False)).alias("open"), F.explode("bands").alias("band")
-    )
-    largest = (
-        grouped.groupBy("band", "component")
-        .agg(F.count(F.lit(1)).alias("size"), F.max("open").alias("any_open"))
-        .groupBy("band")
-        .agg(
-            F.max_by("component", "size").alias("largest"),
-            F.count(F.lit(1)).alias("groups"),
-            F.sum("size").alias("size"),
-            F.max("any_open").alias("any_open"),
-        )
-        .where("groups > 1 AND any_open")
-        .drop("any_open")
-    )
-    blocks = F.ceil(F.col("size") / BLOCK_CLASSES)
-    outside = F.col("component") != F.col("largest") if unsettled is None else F.col("open")
-    rows = written(
-        grouped.join(largest, "band").select("band", "id", "component", outside.alias("outside"), blocks.alias("blocks")), "mixed-bands"
-    )
-    sketches = written(full_sketches(rows_with_ids(texts, rows.select(F.col("id").alias("doc_id"))), words), "full-sketches")
-    asked = rows.select("band", "id", "component", F.pmod(F.xxhash64("id"), "blocks").alias("block"), F.lit(False).alias("asks"))
-    asking = rows.where("outside").select(
-        "band", "id", "component", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("asks")
+        "id", F.coalesce("component", "id").alias("component"), F.coalesce("open", F.lit(False)).alias("open"), F.explode("bands").alias("key")
     )
-    parts = rows.count() // (4 * BLOCK_CLASSES) + 1
-    dealt = asked.unionByName(asking).join(sketches, "id").withColumn("part", F.pmod(F.xxhash64("band", "block"), F.lit(parts)))
+    rows = written(_in_mixed_keys(grouped, all_open), "mixed-bands")
+
+    def side(some: DataFrame, asks: bool, key: Column) -> DataFrame:
+        return some.select(key.alias("key"), "id", "component", F.lit(asks).alias("asks"))
+
+    narrow, key = rows.where(F.col("askers") <= BLOCK_CLASSES), F.col("key")
+    sides = side(narrow, False, key).unionByName(side(narrow.where("asks"), True, key))
+    wide = rows.where(F.col("askers") > BLOCK_CLASSES).select("id", "component", "open")
+    if not wide.isEmpty():
+        wide = written(wide.distinct(), "wide-bands")
+        runs = rare_runs(rows_with_ids(texts, wide.select(F.col("id").alias("doc_id"))), words, percent)
+        runs = written(_in_mixed_keys(written(runs, "rare-runs").join(wide, "id"), all_open), "mixed-runs")
+        # Partners share many runs; of those with the same classes, one is enough.
+        members = runs.groupBy("key").agg(F.bit_xor(F.xxhash64("id", "first")).alias("members"), F.count(F.lit(1)).alias("size"))
+        runs = runs.join(members.groupBy("members", "size").agg(F.min("key").alias("key")).select("key"), "key")
+        # One of two partners has the run among its first; either of them may ask.
+        to_first, from_first = (F.xxhash64("key", F.lit(n)) for n in (1, 2))
+        for some, asks, key in (
+            (runs.where("first"), False, to_first),
+            (runs.where("asks"), True, to_first),
+            (runs.where("NOT first"), False, from_first),
+            (runs.where("asks AND first"), True, from_first),
+        ):
+            sides = sides.unionByName(side(some, asks, key))
+    copies = written(_in_blocks(sides), "blocks")
+    sketches = written(full_sketches(rows_with_ids(texts, copies.select(F.col("id").alias("doc_id"))), words), "full-sketches")
+    parts = copies.count() // (4 * BLOCK_CLASSES) + 1
+    dealt = copies.join(sketches, "id").withColumn("part", F.pmod(F.xxhash64("key", "block"), F.lit(parts)))
     found = dealt.groupBy("part").applyInPandas(lambda group: _closest_outside(group, percent, closest), "a long, b long, more boolean")
     return found.groupBy("a", "b").agg(F.max("more").alias("more"))
 

@@ -12,6 +12,7 @@ import zlib
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from podium.llm import bpe, exact_dedup, licenses, near_dedup, packing, url_filter
@@ -91,6 +92,33 @@ def test_later_searches_reach_every_likely_partner(spark):
     assert near_dedup._unsettled(first, joined).isEmpty()
 
 
+def test_large_families_of_one_template_are_split_by_rare_runs(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_CLASSES", 8)
+    template = " ".join(f"t{i}" for i in range(160))
+    texts = [f"{template} " + " ".join(f"own{n}x{i}" for i in range(36)) for n in range(120)]
+    # Every fourth text has a partner that differs from it in a few words.
+    docs = documents(spark, texts + [f"{text} a few more words" for text in texts[::4]]).select("doc_id", "text")
+    one_band = docs.selectExpr("doc_id AS id", "array(1L) AS bands")
+    no_groups = spark.createDataFrame([], "id long, component long")
+    blocks, in_blocks = [], near_dedup._in_blocks
+    monkeypatch.setattr(near_dedup, "_in_blocks", lambda sides: blocks.append(in_blocks(sides)) or blocks[-1])
+    found = near_dedup._pairs_between_groups(one_band, no_groups, docs, 1, 80, 3, None).collect()
+    assert {(min(r.a, r.b), max(r.a, r.b)) for r in found} == {(4 * i, 120 + i) for i in range(30)}
+    met = blocks[0].groupBy("key", "block").agg(F.count_if("asks").alias("asking"), F.count_if(~F.col("asks")).alias("asked"))
+    assert met.selectExpr("sum(asking * asked)").first()[0] < 150 * 149 / 20
+
+
+def test_both_sides_of_a_large_key_are_cut(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_CLASSES", 50)
+    sides = spark.range(1000).selectExpr("7L AS key", "id", "id AS component", "id % 2 = 0 AS asks")
+    rows = near_dedup._in_blocks(sides).collect()
+    members = {}
+    for row in rows:
+        members.setdefault(row.block, ([], []))[row.asks].append(row.id)
+    assert len(members) == 100 and max(len(side) for sides in members.values() for side in sides) < 100
+    assert len({(a, b) for asked, asking in members.values() for a in asking for b in asked}) == 500 * 500
+
+
 def test_sketches_of_full_sets_never_underrate_similarity():
     rng = np.random.default_rng(1)
     for size in (10, 300, 9000):
