@@ -28,6 +28,12 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def with_row_keys(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``_row``, a number of its own for each row. They are written once,
+    so that every later reading finds the same numbers."""
+    return written(rows.withColumn("_row", F.monotonically_increasing_id()), "keyed-rows")
+
+
 def vocabulary_path(name: str = "word_bpe_49k.json") -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm._tables import read_table, rows_with_ids
+from podium.llm._tables import read_table, rows_with_ids, with_row_keys
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -35,7 +35,14 @@ def duplicate_groups(
     an id and text are all returned. Other columns of ``docs`` are ignored. An
     empty table gives an empty result. Two different texts with one SHA-256
     digest stop the job instead of being merged."""
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("original")).select(
+    return _grouped(docs, id_col, text_col, salts).drop("length")
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, salts: int = 64, also: tuple[str, ...] = ()) -> DataFrame:
+    """``duplicate_groups`` with the ``length`` of each original text and the
+    columns ``also`` of ``docs``."""
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("original"), *also).select(
+        *also,
         "doc_id",
         F.length("original").alias("length"),
         F.regexp_replace("original", WHITE_SPACE, "").alias("text"),
@@ -63,20 +70,26 @@ def duplicate_groups(
         .otherwise(F.raise_error(F.lit("different texts share a SHA-256 digest")).cast("long"))
         .alias("group_size"),
     )
-    return texts.select("doc_id", "digest").join(winners, "digest").select(
+    return texts.select("doc_id", "digest", "length", *also).join(winners, "digest").select(
         "doc_id",
         "keep_id",
         "group_size",
         F.coalesce(F.col("doc_id") == F.col("keep_id"), F.lit(False)).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
+        "length",
+        *also,
     )
 
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns. Rows that share
-    their id with the one that stays, stay with it."""
-    groups = duplicate_groups(docs, id_col, text_col)
-    return rows_with_ids(docs, groups.where("kept").select(F.col("doc_id").alias(id_col)), id_col)
+    """One row of ``docs`` for each text, with all its columns: the row that
+    ``duplicate_groups`` keeps. Of several with its id, or if no copy has an id, the
+    one with the longest original stays."""
+    rows = with_row_keys(docs)
+    groups = _grouped(rows, id_col, text_col, also=("_row",)).where("kept OR keep_id IS NULL")
+    first = groups.groupBy("text_sha256", "length").agg(F.min("_row").alias("_row"))
+    longest = first.groupBy("text_sha256").agg(F.max_by("_row", "length").alias("_row"))
+    return rows_with_ids(rows, longest.select("_row"), "_row").select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

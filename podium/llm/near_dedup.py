@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm._tables import read_table, rows_with_ids, written
+from podium.llm._tables import read_table, rows_with_ids, with_row_keys, written
 from podium.llm._words import mixed, shingle_set
 from podium.llm.components import connected_components
 
@@ -381,9 +381,13 @@ def near_duplicates(
 
 
 def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` (with ``doc_id`` and ``text``) with one document of each group of
-    near duplicates, the one with the smallest id."""
-    return rows_with_ids(docs, near_duplicates(docs, words, percent).where("kept").select("doc_id"))
+    """``docs`` (with ``doc_id`` and ``text``) with one row of each group of near
+    duplicates, the one with the smallest id. Rows may lack an id or share it."""
+    rows = with_row_keys(docs)
+    groups = near_duplicates(rows, words, percent, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    place = F.struct(F.col("doc_id").isNull().alias("lacking"), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(place).alias("first"))
+    return rows_with_ids(rows, first.select("first._row"), "_row").select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,15 @@ def test_exact_copies_keep_the_longest_original(spark):
     assert {r.doc_id for r in exact_dedup.without_copies(documents(spark, ["a", "a ", "b"])).collect()} == {1, 2}
 
 
+def test_one_row_of_each_text_stays_whatever_its_id(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (1, "d e f"), (2, "d e f"), (None, "g h i"), (None, "g h  i"), (None, "a b c"), (3, "j"), (None, "j  ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    once = sorted(map(tuple, exact_dedup.without_copies(docs).collect()), key=str)
+    assert once == [(1, "a b c"), (1, "d e f"), (3, "j"), (None, "g h  i")]
+    near = sorted(map(tuple, near_dedup.one_of_each_group(docs).collect()), key=str)
+    assert [(i, t.split()) for i, t in near] == [(i, t.split()) for i, t in once]
+
+
 @pytest.mark.parametrize("words", [2, 5])
 def test_near_duplicates_match_all_pairs(spark, words):
     rng = random.Random(words)
