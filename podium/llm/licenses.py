@@ -1,8 +1,9 @@
 """Licence scan of a tree of files.
 
-Every line of a file is compared with licence statements by the cosine of their
-TF-IDF vectors. Only lines that share a telling word with a statement are weighed,
-so ordinary text costs one search. A file without a statement of its own inherits
+A whole file and the comment at its head are compared with full licence texts and the
+notices that licences ask for, by the cosine of their TF-IDF vectors. Where neither is
+close to one, every line is compared with one-sentence statements. Only texts that share
+a telling word with a statement are weighed, so ordinary text costs one search. A file without a statement of its own inherits
 from the nearest directory above it that has a licence file.
 """
 
@@ -10,7 +11,8 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from importlib import resources
 
 import pandas as pd
 import regex
@@ -30,10 +32,93 @@ STATEMENTS = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )
+_GNU_NOTICE = """This program is free software{colon} you can redistribute it and/or modify it under the terms of the
+GNU {name}General Public License as published by the Free Software Foundation{version}.
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name}General Public License for more details.
+You should have received a copy of the GNU {name}General Public License along with this program. If not, see
+<https://www.gnu.org/licenses/>."""
+_LATER = ", either version {} of the License, or (at your option) any later version"
+#: Notices that licences ask for at the head of a file.
+NOTICES = (
+    *(
+        (f"{short}-{number}{ending}", _GNU_NOTICE.format(colon=":", name=name, version=version.format(number)))
+        for short, name, number in (
+            ("GPL", "", "2.0"), ("GPL", "", "3.0"), ("LGPL", "Lesser ", "2.1"), ("LGPL", "Lesser ", "3.0"), ("AGPL", "Affero ", "3.0"),
+        )
+        for ending, version in (("-or-later", _LATER), ("-only", ", version {} of the License"))
+    ),
+    (
+        "Apache-2.0",
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
+        the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by
+        applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS,
+        WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
+        governing permissions and limitations under the License.""",
+    ),
+    (
+        "MPL-2.0",
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+        distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    ),
+)
 #: Names of files whose licence covers their directory.
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice)(\..*)?$"
 LEAST_COSINE = 0.75
 _WORD = regex.compile(r"[\p{L}\p{N}]+")
+#: The comment that a file begins with, in the usual marks.
+_HEADER = regex.compile(r"\A(?:\s*+(?:/\*(?:(?!\*/).)*+\*/|<!--(?:(?!-->).)*+-->|(?:#(?!\s*(?:include|define|if|pragma)\b)|//|--|;|%)[^\n]*+))++", regex.DOTALL)
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """The licence texts that come with this package, with their SPDX ids. The
+    Affero licence is taken as the GPL under its own name, which is what tells them
+    apart."""
+    folder = resources.files("podium.llm") / "license_texts"
+    texts = {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in folder.iterdir() if file.name.endswith(".txt")}
+    affero = regex.sub(r"(?i)(GNU) (General)", r"\1 Affero \2", texts["GPL-3.0-only"])
+    return sorted((texts | {"AGPL-3.0-only": affero}).items())
+
+
+class Templates:
+    """TF-IDF vectors of whole licence texts and notices. Repeated words count by the
+    logarithm of their number, so the common words of long texts do not outweigh the rest."""
+
+    def __init__(self, templates: Iterable[tuple[str, str]]):
+        templates = list(templates)
+        words = [self.words(text) for _, text in templates]
+        found = Counter(word for counts in words for word in counts)
+        self.unknown = math.log(1 + len(words))
+        self.weights = {word: math.log(1 + len(words) / n) for word, n in found.items()}
+        self.vectors = [(name, self.vector(counts)) for (name, _), counts in zip(templates, words)]
+
+    @staticmethod
+    def words(text: str) -> Counter:
+        """The words, with version numbers told from other numbers: 3 is 3.0."""
+        text = regex.sub(r"(?i)\b(version|v\.?)\s*(\d)(?:\.(\d))?(?!\d)", lambda m: f"version release{m[2]}x{m[3] or 0}", text.lower())
+        return Counter(_WORD.findall(text))
+
+    def vector(self, counts: Counter) -> dict[str, float]:
+        weighted = {w: (1 + math.log(n)) * self.weights.get(w, self.unknown) for w, n in counts.items()}
+        length = math.sqrt(sum(x * x for x in weighted.values())) or 1.0
+        return {w: x / length for w, x in weighted.items()}
+
+    def best(self, text: str) -> tuple[str | None, float]:
+        """The licence closest to the whole text or to its header, and the cosine."""
+        license_id, closest = None, 0.0
+        for part in self.parts(text):
+            own = self.vector(self.words(part))
+            for name, vector in self.vectors:
+                cosine = sum(x * own.get(w, 0.0) for w, x in vector.items())
+                if cosine > closest:
+                    license_id, closest = name, cosine
+        return (license_id, closest) if closest >= LEAST_COSINE else (None, closest)
+
+    @staticmethod
+    def parts(text: str) -> Iterator[str]:
+        yield text
+        if header := _HEADER.match(text):
+            yield header[0]
 
 
 class Statements:
@@ -73,18 +158,26 @@ class Statements:
 def scan_licenses(files: DataFrame, statements: Iterable[tuple[str, str]] = STATEMENTS) -> DataFrame:
     """The licence of every row of ``files`` (``path``, ``text``): its columns
     ``path``, ``license`` (null if none is known), ``cosine`` of the file's own
-    closest line, and ``from_dir``, the directory it was inherited from.
+    closest text, header or line, and ``from_dir``, the directory it was inherited from.
 
     A null or empty text declares nothing. Of several licence files in one
     directory the closest statement counts, then the first id in the alphabet. A
     null path inherits nothing. Repeated rows are all returned and other columns
     ignored."""
-    statements = tuple(statements)
+    statements, texts_and_notices = tuple(statements), (*full_texts(), *NOTICES)
 
     @F.pandas_udf("license string, cosine double")
     def declared(texts: pd.Series) -> pd.DataFrame:
-        known = Statements(statements)
-        return pd.DataFrame([known.best(text) for text in texts], columns=["license", "cosine"])
+        known, whole = Statements(statements), Templates(texts_and_notices)
+
+        def best(text: str) -> tuple[str | None, float]:
+            found = whole.best(text) if known.telling.search(text) else (None, 0.0)
+            if found[0]:
+                return found
+            header = _HEADER.match(text)  # A statement in it may run over several lines.
+            return known.best(f"{text}\n{' '.join(header[0].split())}" if header else text)
+
+        return pd.DataFrame([best(text) for text in texts], columns=["license", "cosine"])
 
     own = files.select("path", declared(F.coalesce("text", F.lit(""))).alias("own")).select("path", "own.*")
     own = own.withColumn("dir", F.regexp_replace("path", "/?[^/]*$", ""))

@@ -230,5 +230,18 @@ def test_licenses_are_inherited_from_the_nearest_directory(spark):
     assert rows["a/b/z.py"] == ("LicenseRef-All-Rights-Reserved", None) and rows[None] == (None, None)
 
 
+def test_whole_licences_and_headers_are_recognised(spark):
+    texts = dict(licenses.full_texts())
+    notice = dict(licenses.NOTICES)["GPL-3.0-or-later"].replace("\n", "\n# ")
+    code = "\n".join(f"name{i} = other{i}" for i in range(100))
+    # The copyright lines are made up for this test.
+    files = [(f"{name}/LICENSE", f"Copyright (c) 2020 Jane Doe\n\n{text}") for name, text in texts.items()]
+    files += [(f"{name}/src/x.py", code) for name in texts]
+    files += [("gpl.py", f"# Copyright (c) 2020 Jane Doe\n# {notice}\n{code}"), ("apache.py", f"# Licensed under the Apache\n# License, Version 2.0.\n{code}")]
+    rows = {r.path: r.license for r in licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    expected = {f"{name}/{file}": name for name in texts for file in ("LICENSE", "src/x.py")}
+    assert rows == expected | {"gpl.py": "GPL-3.0-or-later", "apache.py": "Apache-2.0"}
+
+
 def test_vocabulary_comes_from_the_environment():
     assert os.path.exists(vocabulary_path())
