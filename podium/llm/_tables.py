@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.session import fresh_folder
@@ -44,3 +44,24 @@ def rows_with_ids(rows: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> Da
     ids travel to the rows; with many, both are shuffled."""
     ids = written(ids.distinct(), "ids")
     return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, id_col, "left_semi")
+
+
+# A join on a key that a great share of all rows may hold: the rows are dealt to salts, and
+# the one row that belongs to the key is copied to the salts that occur with it.
+SALTS = 64
+
+
+def salt(spread_by: Column) -> Column:
+    """One of ``SALTS`` numbers, by a hash of ``spread_by``."""
+    return F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int")
+
+
+def salts_seen(salt_col: str) -> Column:
+    """Aggregate: the salts that occur, as the bits of one number."""
+    return F.expr(f"bit_or(shiftleft(1L, {salt_col}))")
+
+
+def at_each_salt(rows: DataFrame, seen_col: str, salt_col: str) -> DataFrame:
+    """``rows`` once for each salt in ``seen_col``, which is replaced by ``salt_col``."""
+    seen = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda n: F.getbit(F.col(seen_col), n) == 1)
+    return rows.withColumn(salt_col, F.explode(seen)).drop(seen_col)
