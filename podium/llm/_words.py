@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import xxhash
+
+LONG_WORD = 256
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -29,7 +32,8 @@ def word_hashes(text: str | None, kinds: np.ndarray = BY_WHITE_SPACE) -> np.ndar
     """A 64-bit hash of each word, in order; A-Z and a-z count as equal.
 
     A word's hash is a polynomial in its bytes, read off the running sum over
-    the whole text."""
+    the whole text. Long words are hashed one by one, as regular patterns of some
+    hundred letters can share a polynomial."""
     data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
     if not len(data):
         return np.empty(0, np.uint64)
@@ -47,7 +51,10 @@ def word_hashes(text: str | None, kinds: np.ndarray = BY_WHITE_SPACE) -> np.ndar
     starts, ends = starts[words], ends[words]
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _powers[0][: len(data)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * _powers[1][starts])
+    hashes = mixed((sums[ends] - sums[starts]) * _powers[1][starts])
+    for n in np.flatnonzero(ends - starts > LONG_WORD):
+        hashes[n] = xxhash.xxh64_intdigest(data[starts[n] : ends[n]].tobytes().lower())
+    return hashes
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:

@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm._tables import read_table, rows_with_ids, with_row_keys, written
+from podium.llm._tables import at_each_salt, read_table, rows_with_ids, salt, salts_seen, with_row_keys, written
 from podium.llm._words import mixed, shingle_set
 from podium.llm.components import connected_components
 
@@ -91,22 +91,20 @@ def signatures(texts: DataFrame, words: int) -> DataFrame:
     """Per row of ``doc_id`` and ``text``: the size of its set, a digest of the
     set, band keys and odd sketch (both null if the set is empty)."""
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                shingles = shingle_set(text, words)
-                if len(shingles):
-                    samples = min_hashes(shingles)
-                    digest = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
-                    rows.append((len(shingles), digest, band_keys(samples), odd_sketch(samples)))
-                else:
-                    rows.append((0, None, None, None))
-            signed = pd.DataFrame(rows, columns=["n_shingles", "set_id", "bands", "sketch"])
-            signed.insert(0, "doc_id", batch["doc_id"].to_numpy())
-            yield signed
+    @F.pandas_udf("n_shingles long, set_id binary, bands array<long>, sketch array<long>")
+    def sign(batch: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in batch:
+            shingles = shingle_set(text, words)
+            if len(shingles):
+                samples = min_hashes(shingles)
+                digest = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
+                rows.append((len(shingles), digest, band_keys(samples), odd_sketch(samples)))
+            else:
+                rows.append((0, None, None, None))
+        return pd.DataFrame(rows, columns=["n_shingles", "set_id", "bands", "sketch"])
 
-    return texts.mapInPandas(sign, "doc_id long, n_shingles long, set_id binary, bands array<long>, sketch array<long>")
+    return texts.select("doc_id", sign("text").alias("signed")).select("doc_id", "signed.*")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -145,12 +143,18 @@ def _promising(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _led_pairs(classes: DataFrame) -> DataFrame:
-    """Every class (``a``) with the leaders (``b``) of its bands. The smallest id
-    leads a band."""
-    rows = classes.select("id", F.explode("bands").alias("band"))
-    leaders = rows.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
-    return rows.join(leaders, "band").where("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
+def _shared_bands(classes: DataFrame) -> DataFrame:
+    """The bands of each class (``id``) that another class has too, with the smallest id in
+    the band, its ``leader``. Most bands hold one class and are left out of all that follows."""
+    rows = classes.select("id", F.explode("bands").alias("band"), salt(F.col("id")).alias("salt"))
+    leaders = rows.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last"), salts_seen("salt").alias("salts"))
+    leaders = at_each_salt(leaders.where("leader < last").drop("last"), "salts", "salt")
+    return rows.join(leaders, ["band", "salt"]).drop("salt")
+
+
+def _led_pairs(bands: DataFrame) -> DataFrame:
+    """Every class (``a``) with the leaders (``b``) of its shared bands."""
+    return bands.where("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
 
 
 def full_sketches(texts: DataFrame, words: int) -> DataFrame:
@@ -235,29 +239,38 @@ def _in_mixed_keys(keyed: DataFrame, all_open: bool) -> DataFrame:
     several groups, with ``asks``, whether the class looks for partners, and
     ``askers``, the number of those under the key. If all are open, only the classes
     outside the key's largest group ask."""
-    groups = keyed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size"), F.count_if("open").alias("n_open"))
+    keyed = keyed.withColumn("salt", salt(F.col("id")))
+    groups = keyed.groupBy("key", "component").agg(
+        F.count(F.lit(1)).alias("size"), F.count_if("open").alias("n_open"), salts_seen("salt").alias("salts")
+    )
     askers = F.sum("size") - F.max("size") if all_open else F.sum("n_open")
     keys = groups.groupBy("key").agg(
-        F.max_by("component", "size").alias("largest"), F.count(F.lit(1)).alias("groups"), askers.alias("askers")
+        F.max_by("component", "size").alias("largest"),
+        F.count(F.lit(1)).alias("groups"),
+        askers.alias("askers"),
+        F.bit_or("salts").alias("salts"),
     )
+    keys = at_each_salt(keys.where("groups > 1 AND askers > 0").drop("groups"), "salts", "salt")
     asks = F.col("component") != F.col("largest") if all_open else F.col("open")
-    return keyed.join(keys.where("groups > 1 AND askers > 0").drop("groups"), "key").withColumn("asks", asks).drop("largest")
+    return keyed.join(keys, ["key", "salt"]).withColumn("asks", asks).drop("largest", "salt")
 
 
 def _in_blocks(sides: DataFrame) -> DataFrame:
     """The asking and asked classes of each key (``key``, ``id``, ``component``,
     ``asks``), copied so that each of the first meets each of the second in one
     ``block``. No block has many more than ``BLOCK_CLASSES`` of either."""
+    sides = sides.withColumn("salt", salt(F.col("id")))
     cuts = (
         sides.groupBy("key")
         .agg(
             F.ceil(F.count_if("asks") / BLOCK_CLASSES).alias("asking"),
             F.ceil(F.count_if(~F.col("asks")) / BLOCK_CLASSES).alias("asked"),
+            salts_seen("salt").alias("salts"),
         )
         .where("asking > 0 AND asked > 0")
     )
     own, other = (F.when(F.col("asks"), F.col(a)).otherwise(F.col(b)) for a, b in (("asking", "asked"), ("asked", "asking")))
-    placed = sides.join(cuts, "key").select(
+    placed = sides.join(at_each_salt(cuts, "salts", "salt"), ["key", "salt"]).select(
         "key",
         "id",
         "component",
@@ -346,21 +359,29 @@ def near_duplicates(
     returned, but only group with equal sets. Other columns of ``docs`` are
     ignored, and an empty table gives an empty result."""
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    signed = written(signatures(texts, words), "signatures")
+    signed = written(signatures(texts, words).withColumn("salt", salt(F.monotonically_increasing_id())), "signatures")
     classes = written(
-        signed.where("set_id IS NOT NULL AND doc_id IS NOT NULL")
+        signed.where("set_id IS NOT NULL")
         .groupBy("set_id")
-        .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")),
+        .agg(
+            F.min("doc_id").alias("id"),
+            F.first("bands").alias("bands"),
+            F.first("sketch").alias("sketch"),
+            salts_seen("salt").alias("salts"),
+        )
+        .where("id IS NOT NULL"),
         "classes",
     )
-    led = _promising(_led_pairs(classes), classes, percent)
+    bands = written(_shared_bands(classes), "shared-bands")
+    led = _promising(_led_pairs(bands), classes, percent)
     best = written(led.groupBy("a").agg(F.max_by("b", F.struct("similarity", "b")).alias("b")), "pairs")
     links = written(confirmed(best, texts, words, percent), "links")
     groups = connected_components(links)
 
+    holders = written(bands.groupBy("id").agg(F.collect_list("band").alias("bands")), "band-holders")
     closest, unsettled = CLOSEST, None
     while True:
-        between = written(_pairs_between_groups(classes, groups, texts, words, percent, closest, unsettled), "pairs")
+        between = written(_pairs_between_groups(holders, groups, texts, words, percent, closest, unsettled), "pairs")
         if between.isEmpty():
             break
         links = written(links.unionByName(confirmed(between.select("a", "b"), texts, words, percent)), "links")
@@ -370,9 +391,9 @@ def near_duplicates(
             break
         closest *= WIDER
 
-    members = classes.select("set_id", "id").join(groups, "id", "left")
-    members = members.select("set_id", F.coalesce("component", "id").alias("component"))
-    return signed.join(members, "set_id", "left").select(
+    members = classes.select("set_id", "id", "salts").join(groups, "id", "left")
+    members = members.select("set_id", F.coalesce("component", "id").alias("component"), "salts")
+    return signed.join(at_each_salt(members, "salts", "salt"), ["set_id", "salt"], "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component", "doc_id").alias("component_id"),

@@ -131,7 +131,7 @@ def pack(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np.
 
 
 def cut_documents(docs: DataFrame, vocabulary: str, capacity: int, id_col: str, text_col: str) -> DataFrame:
-    """The pieces of every document: ``doc_id``, ``piece``, ``start``, ``length``
+    """The pieces of every document: ``doc_id`` as text, ``piece``, ``start``, ``length``
     and ``ids_crc32``. Each document ends with id 0; only a document longer than
     ``capacity`` is cut."""
     name = ship_vocabulary(docs.sparkSession, vocabulary)
@@ -150,9 +150,9 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int, id_col: str,
             pieces.insert(0, "doc_id", batch["doc_id"].to_numpy()[pieces.pop("at").to_numpy(int)])
             yield pieces
 
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInPandas(cut, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long")
+    # As numbers, large ids would be rounded beside missing ones in a pandas column.
+    texts = docs.select(F.col(id_col).cast("string").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    return texts.mapInPandas(cut, "doc_id string, piece int, start long, length long, ids_crc32 long")
 
 
 def pack_documents(
@@ -168,18 +168,20 @@ def pack_documents(
     A null or empty text is a document of one token, the end mark. Repeated rows
     are packed as often as they occur. Other columns of ``docs`` are ignored. An
     empty table gives no sequence."""
-    pieces = written(cut_documents(docs, vocabulary, capacity, id_col, text_col), "pieces")
+    pieces = cut_documents(docs, vocabulary, capacity, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
+    pieces = written(pieces, "pieces")
     groups = pieces.count() // GROUP_PIECES + 1
-    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in pieces.schema)}, sequence_id long, offset long"
+    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in pieces.drop("row").schema)}, sequence_id long, offset long"
 
     def packed(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         # In one order, so that a repeated task packs the same sequences.
-        group = group.sort_values(["doc_id", "piece"], kind="stable", ignore_index=True)
+        group = group.sort_values("row", ignore_index=True)
         bins, offsets = pack(group["length"].to_numpy(), capacity)
-        return group.drop(columns="group").assign(sequence_id=(int(key[0]) << 32) + bins, offset=offsets)
+        return group.drop(columns=["group", "row"]).assign(sequence_id=(int(key[0]) << 32) + bins, offset=offsets)
 
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    return dealt.groupBy("group").applyInPandas(packed, schema)
+    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("row"), F.lit(groups)))
+    ids = F.col("doc_id").cast(docs.schema[id_col].dataType)
+    return dealt.groupBy("group").applyInPandas(packed, schema).withColumn("doc_id", ids)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

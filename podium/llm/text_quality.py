@@ -23,6 +23,7 @@ from podium.llm._words import LETTERS_AND_SYMBOLS, mixed, word_hashes
 #: Most texts of each label that a model learns from.
 SAMPLE_PER_LABEL = 4000
 BUCKETS = 1 << 20
+CONSTANT = 0.3
 #: Updates made at least, over as many whole passes as that takes.
 UPDATES = 20_000
 RATE, SMOOTHING, L1, L2 = 0.1, 1.0, 0.5, 1.0
@@ -31,20 +32,20 @@ _REPEATED = np.uint64(0x5EED)
 
 def sparse_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of a text's one- and two-word n-grams, and their values, scaled to
-    unit length."""
+    unit length; behind them the constant that every text has."""
     words = word_hashes(text, LETTERS_AND_SYMBOLS)
     if not len(words):
-        return np.empty(0, np.int64), np.empty(0)
+        return np.array([BUCKETS]), np.array([CONSTANT])
     words[1:][words[1:] == words[:-1]] = _REPEATED
     grams = np.concatenate([words, mixed(words[1:] + words[:-1] * np.uint64(3))]) % np.uint64(BUCKETS)
     buckets, counts = np.unique(grams.astype(np.int64), return_counts=True)
-    return buckets, np.sqrt(counts / counts.sum())
+    return np.r_[buckets, BUCKETS], np.r_[np.sqrt(counts / counts.sum()), CONSTANT]
 
 
 def fit(sample: pd.DataFrame) -> bytes:
     """Weights (32-bit floats) learned from ``text`` and ``label``. Both labels
     have the same say, however many texts each has."""
-    z, squares = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    z, squares = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
 
     def weights(z: np.ndarray, squares: np.ndarray) -> np.ndarray:
         shrunk = np.sign(z) * L1 - z
@@ -83,8 +84,8 @@ def score_column(spark: SparkSession, model: bytes | None, text: Column) -> Colu
 
 def score_texts(docs: DataFrame, model: bytes | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher: better) of every whole text.
-    A null or empty text has no n-gram and scores 0.5, as does every text without
-    a model. Repeated rows are all scored; other columns of ``docs`` are ignored."""
+    A null or empty text has no n-gram and is scored by the constant alone. Every text
+    scores 0.5 without a model. Repeated rows are all scored; other columns of ``docs`` are ignored."""
     score = score_column(docs.sparkSession, model, F.col(text_col))
     return docs.select(F.col(id_col).alias("doc_id"), score.alias("score"))
 

@@ -1,15 +1,15 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on ordinary text and one on the
-passages that set toxic text apart. A text is read in windows of a few words;
-each window is compressed once with the ordinary dictionary alone and once with
-the toxic one in front of it. A window that the toxic dictionary shortens by
-several bytes repeats toxic wording. The savings of all windows give a calibrated
-probability.
-
-Toxic passages are found without any list: a word sets toxic text apart when it
-follows many different words there, and few in ordinary text. Counting distinct
-contexts keeps copied documents from voting many times.
+Two zstandard dictionaries are trained, one on ordinary text and one on the words that
+set toxic text apart. A text is read in windows of a few words; each window is compressed
+once with the ordinary dictionary alone and once with the toxic one in front of it. A
+window that the toxic dictionary shortens by several bytes repeats toxic wording. The
+savings of all windows give a calibrated probability. Words are compressed as codes of one
+size, so that syllables which toxic and harmless words share do not count.
+
+Toxic words are found without any list: a word sets toxic text apart when it follows many
+different words there, and few in ordinary text. Counting distinct contexts keeps copied
+documents from voting many times.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,14 +33,25 @@ SAMPLE_PER_LABEL = 3000
 WINDOW_WORDS = 12
 ORDINARY_BYTES = 32_768
 TOXIC_BYTES = 8_192
-#: Windows that the ordinary dictionary is trained on.
-TRAINING_WINDOWS = 100_000
+#: How much worse it is to call an ordinary text toxic than to miss a toxic one.
+ALARM_COST = 15
+FEATURES = 6
+
+
+def words_of(text: str) -> list[str]:
+    """The words of the whole text in lower case, without punctuation around them."""
+    return [word.strip(".,;:!?") for word in text.lower().split()]
+
+
+def coded(words: list[str]) -> bytes:
+    """Words as codes of eight bytes, so that a match covers whole words."""
+    return b"".join(xxhash.xxh64_digest(word) for word in words)
 
 
 def windows(text: str) -> list[bytes]:
-    """The whole text in lower case, a few words at a time."""
-    words = text.lower().split()
-    return [" ".join(words[at : at + WINDOW_WORDS]).encode("utf-8", "replace") for at in range(0, len(words), WINDOW_WORDS)]
+    """The coded words of the whole text, a few at a time."""
+    codes, size = coded(words_of(text)), 8 * WINDOW_WORDS
+    return [codes[at : at + size] for at in range(0, len(codes), size)]
 
 
 def compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -82,8 +94,8 @@ def telling_words(toxic: list[str], ordinary: list[str]) -> set[str]:
     def contexts(texts: list[str]) -> tuple[Counter, int]:
         pairs = set()
         for text in texts:
-            words = [word.strip(".,;:!?") for word in text.lower().split()]
-            pairs.update(zip([""] + words, words))
+            words = words_of(text)
+            pairs.update(zip(["", *words], words))
         return Counter(word for _, word in pairs), len(pairs) or 1
 
     (inside, n_inside), (outside, n_outside) = contexts(toxic), contexts(ordinary)
@@ -98,31 +110,49 @@ def _dictionary(size: int, samples: list[bytes], segment: int) -> bytes:
         return b"".join(dict.fromkeys(samples))[-size:]
 
 
-def fit(sample: pd.DataFrame) -> bytes:
-    """Dictionaries from one half of a sample of ``text``, ``label`` and
-    ``weight``, and the calibration of their distances from the other half."""
-    half = np.arange(len(sample)) % 2 == 0 if len(sample) > 400 else np.ones(len(sample), bool)
-    toxic = sample["text"][half & (sample["label"] == 1)].tolist()
-    ordinary = sample["text"][half & (sample["label"] == 0)].tolist()
+def dictionaries(texts: pd.Series, toxic: pd.Series) -> tuple[bytes, bytes]:
+    """The ordinary and the toxic dictionary learned from labelled texts."""
+    ordinary, toxic = texts[~toxic].tolist(), texts[toxic].tolist()
     telling = telling_words(toxic, ordinary)
-    passages = [" ".join(w for word in t.lower().split() if (w := word.strip(".,;:!?")) in telling) for t in toxic]
-    passages = [f" {p} ".encode() for p in passages if len(p) > 6]
-    every = [window for text in ordinary for window in windows(text)]
-    chosen = np.random.default_rng(8).permutation(len(every))[:TRAINING_WINDOWS]
-    plain = _dictionary(ORDINARY_BYTES, [every[i] for i in chosen], 64) or b" " * 8
-    special = _dictionary(TOXIC_BYTES, passages, 32)
-    distance = Distance(plain, special)
-
-    rest = sample if half.all() else sample[~half]
-    x = np.array([distance.features(text) for text in rest["text"]])
-    y, weight = rest["label"].to_numpy(float), rest["weight"].to_numpy(float)
-    weight = weight / weight.mean()
+    passages = [coded([word for word in words_of(text) if word in telling]) for text in toxic]
+    passages = [passage for passage in passages if passage]
+    plain = _dictionary(ORDINARY_BYTES, [window for text in ordinary for window in windows(text)], 64) or b" " * 8
+    return plain, _dictionary(TOXIC_BYTES, passages, 32)
+
+
+def calibrated(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The coefficients of a ridge logistic regression, shifted so that a score of 0.5 is
+    where the share of toxic rows found exceeds ``ALARM_COST`` times that of ordinary ones by
+    the most."""
     beta = np.zeros(x.shape[1])
-    for _ in range(30):  # Newton steps of a ridge logistic regression
+    weight = weight / weight.mean()
+    for _ in range(30):  # Newton steps
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
         slope = x.T @ (weight * (p - y)) + 0.01 * beta
         curve = (x * (weight * p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(len(beta))
         beta -= np.linalg.solve(curve, slope)
+    if 0 < y.sum() < len(y):
+        z = x @ beta
+        order = np.argsort(-z, kind="stable")
+        gain = np.cumsum(np.where(y == 1, 1 / y.sum(), -ALARM_COST / (len(y) - y.sum()))[order])
+        gain[:-1][np.diff(z[order]) == 0] = -np.inf
+        best = int(np.argmax(gain))
+        if gain[best] > 0:
+            beta[0] -= z[order][best : best + 2].mean()
+    return beta
+
+
+def fit(sample: pd.DataFrame) -> bytes:
+    """Dictionaries from a sample of ``text``, ``label`` and ``weight``, and the calibration
+    of their distances. It is learned by cross-fitting: each half of the sample is measured
+    with dictionaries from the other half."""
+    toxic, half = sample["label"] == 1, np.arange(len(sample)) % 2 == 0
+    x = np.zeros((len(sample), FEATURES))
+    for part in (half, ~half):
+        distance = Distance(*dictionaries(sample["text"][~part], toxic[~part]))
+        x[part] = np.array([distance.features(text) for text in sample["text"][part]]).reshape(-1, FEATURES)
+    beta = calibrated(x, toxic.to_numpy(float), sample["weight"].to_numpy(float))
+    plain, special = dictionaries(sample["text"], toxic)
     return json.dumps({"plain": plain.hex(), "toxic": special.hex(), "beta": beta.tolist()}).encode()
 
 

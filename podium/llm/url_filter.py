@@ -76,15 +76,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     ``block``) and ``pattern``, the pattern rule that decided instead.
 
     The longest fitting rule of a kind decides; of equally long ones, the last
-    in alphabetical order. Where no rule fits, or the URL is null, empty or no
-    URL, the verdict is ``allow``. Repeated rows are all returned. Other columns
+    in alphabetical order. Where no rule fits, or the URL is null or empty, the
+    verdict is ``allow``. Without ``://``, only pattern rules can fit. Repeated rows are all returned. Other columns
     of ``pages`` are ignored."""
     host, path = url_parts(F.col("url"))
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"))
     split = rows.select("page_id", "url", host.alias("host"), path.alias("path"))
 
     # What site rules and patterns look at: host and path, and the whole URL in lower case.
-    urls = split.where("host != '' OR path != ''").select("url", F.concat("host", "path").alias("place")).distinct()
+    urls = split.where("url != ''").select("url", F.concat("host", "path").alias("place")).distinct()
     tokens = urls.withColumn(
         "token",
         F.explode(F.array_union(F.array(F.lit("")), F.regexp_extract_all(F.lower("url"), F.lit(f"({_TOKEN})")))),

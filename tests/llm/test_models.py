@@ -23,8 +23,8 @@ def accuracy(rows, labels, label):
 
 def test_toxicity_of_held_out_documents(spark, data_dir):
     right = accuracy(toxicity.document_toxicity(spark, data_dir), read_table(spark, data_dir, "labels"), "toxic")
-    # Few toxic texts are labelled here; most of the wording is seen only in larger tables.
-    assert right[0] > 0.98 and right[1] > 0.45
+    # About a fifth of the texts that are labelled toxic here hold no word that sets them apart.
+    assert right[0] > 0.99 and right[1] > 0.75
 
 
 def test_quality_of_held_out_documents(spark, data_dir):

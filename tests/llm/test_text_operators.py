@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from podium.llm import bpe, exact_dedup, licenses, near_dedup, packing, url_filter
 from podium.llm._tables import vocabulary_path
+from podium.llm._words import word_hashes
 from podium.llm.components import connected_components
 
 ODD_TEXTS = [None, "", " \t\n", "one", "One", "two  words", "two words ", "x" * 70_000, "é ñ 中文 😀", "a\x1cb", "a b " * 9_000]
@@ -40,7 +41,7 @@ def test_exact_copies_match_sql(spark, odd_dir):
 
 
 def test_exact_copies_keep_the_longest_original(spark):
-    rows = {r.doc_id: r for r in exact_dedup.duplicate_groups(documents(spark, ["a b", "ab", " a b", "a  b", None, "\n"]), salts=2).collect()}
+    rows = {r.doc_id: r for r in exact_dedup.duplicate_groups(documents(spark, ["a b", "ab", " a b", "a  b", None, "\n"])).collect()}
     assert [rows[i].keep_id for i in range(6)] == [2, 2, 2, 2, 5, 5]
     assert rows[0].group_size == 4 and {i for i in rows if rows[i].kept} == {2, 5}
     assert rows[4].text_sha256 == hashlib.sha256(b"").hexdigest()
@@ -245,3 +246,32 @@ def test_whole_licences_and_headers_are_recognised(spark):
 
 def test_vocabulary_comes_from_the_environment():
     assert os.path.exists(vocabulary_path())
+
+
+def test_long_patterned_words_have_hashes_of_their_own():
+    word, mirror = "a", "b"
+    for _ in range(12):
+        word, mirror = word + mirror, mirror + word
+    assert len(set(word_hashes(f"{word} {mirror} {word.upper()}").tolist())) == 2
+
+
+def test_large_ids_survive_beside_missing_ones(spark):
+    large = [(1 << 60) + 1, (1 << 60) + 3]
+    docs = spark.createDataFrame([(None, "a b c"), (large[0], "a b c"), (large[1], "d")], "doc_id long, text string").coalesce(1)
+    for rows in (near_dedup.near_duplicates(docs), packing.pack_documents(docs, vocabulary_path())):
+        assert sorted(r.doc_id or 0 for r in rows.collect()) == [0, *large]
+
+
+def test_patterns_also_judge_urls_without_a_scheme(spark):
+    pages = spark.createDataFrame([(1, "casino-win.com/x"), (2, "http://casino-win.com/x"), (3, "")], "page_id int, url string")
+    rules = url_filter.rule_table(spark, url_filter.SITE_RULES, url_filter.PATTERN_RULES)
+    assert {r.page_id: (r.verdict, r.host) for r in url_filter.judge_urls(pages, rules).collect()} == {
+        1: ("block", ""), 2: ("block", "casino-win.com"), 3: ("allow", "")
+    }
+
+
+def test_operators_take_empty_tables(spark):
+    docs, files = documents(spark, []), vocabulary_path()
+    for rows in (near_dedup.near_duplicates(docs), near_dedup.one_of_each_group(docs), exact_dedup.without_copies(docs),
+                 packing.pack_documents(docs, files), bpe.round_trip(docs, files)):
+        assert rows.count() == 0
