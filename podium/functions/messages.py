@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     DecimalType,
     IntegerType,
     LongType,
@@ -73,6 +74,8 @@ def _kind_accepted(kind: Column, data_type) -> Column:
         return kind.isin(*_WHOLE_KINDS, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
     if isinstance(data_type, (StringType, TimestampType)):
         return kind == "STRING"
+    if isinstance(data_type, BooleanType):
+        return kind == "BOOLEAN"
     return kind.isNotNull()
 
 
@@ -98,12 +101,12 @@ def parse_json(value: Column | str) -> Column:
 
 def with_parsed_json(df: DataFrame, value: str, keep: Sequence[Column | str] = ()) -> DataFrame:
     """``keep`` and the value column parsed as by :func:`parse_json`, named
-    ``_json``. The projections are apart so that each value is parsed once,
-    however many fields are taken from it."""
+    ``_json``. Each value is parsed once, however many fields are taken from it and
+    whatever later filters and joins ask of them: no filter is moved before the ``explode``."""
     text = F.col(value).cast("string")
     sealed = df.select(*keep, _sealed(text).alias("_sealed"), F.xxhash64(text).alias("_seal"))
     kept = [c for c in sealed.columns if c not in ("_sealed", "_seal")]
-    return sealed.select(*kept, _unsealed(F.col("_sealed"), F.col("_seal")).alias("_json"))
+    return sealed.select(*kept, F.explode(F.array(_unsealed(F.col("_sealed"), F.col("_seal")))).alias("_json"))
 
 
 def variant_as(value: Column | str, data_type) -> Column:
@@ -146,6 +149,11 @@ def decode_fields(
     return parsed.select(*kept, *[json_field("_json", f.name, f.dataType).alias(f.name) for f in schema.fields])
 
 
+def is_object(parsed: Column | str) -> Column:
+    """True when a parsed value is a JSON object."""
+    return F.coalesce(F.schema_of_variant(as_column(parsed)).startswith("OBJECT"), F.lit(False))
+
+
 def is_json_object(value: Column | str) -> Column:
     """True when the value parses as one JSON object."""
-    return F.coalesce(F.schema_of_variant(parse_json(value)).startswith("OBJECT"), F.lit(False))
+    return is_object(parse_json(value))
