@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from podium.functions.labels import default_label
 from podium.functions.measures import parse_measure
+from podium.functions.text import fold_accents
 from podium.operators.aggregates import dedup_rows
-from podium.operators.columns import clean_string_columns
+from podium.operators.columns import clean_string_columns, map_string_columns
 from podium.operators.filters import filter_present_measures, filter_valid_measures
 from podium.operators.joins import join_dimension
 from podium.plans import athletes
@@ -28,6 +29,7 @@ from podium.plans.sql_parts import (
     valid,
 )
 from podium.plans.stats import STREAM_SPEC, StatsSpec, enriched_means, finish
+from podium.sources.files import ensure_parallelism
 
 
 def coerce_measures_of(bio: DataFrame) -> DataFrame:
@@ -84,6 +86,12 @@ SELECT {cleaned_select(RESULT_COLUMNS, RESULT_TEXT)} FROM athlete_event_results
 """
 
 
+def fold_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text column of the bio table with accented letters turned into plain ones: a
+    function of the user's own, applied to all text columns."""
+    return map_string_columns(ensure_parallelism(athletes.load(spark, data_dir, athletes.BIO)), fold_accents)
+
+
 def dedup_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw results with whole-row repeats removed, text compared exactly."""
     return dedup_rows(athletes.load(spark, data_dir, athletes.RESULTS))
