@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -56,3 +56,35 @@ def left_join_spread_nulls(left: DataFrame, right: DataFrame, key: str, how: str
     )
     keyed = right.withColumns({flag: F.lit(False), join_key: F.col(key).cast("bigint")}).drop(key)
     return salted.join(keyed, [join_key, flag], how).drop(join_key, flag)
+
+
+def join_latest(
+    facts: DataFrame, changes: DataFrame, keys: Sequence[str], time: str, order: str, values: Sequence[str], grain: str = "hour"
+) -> DataFrame:
+    """``facts`` with what ``changes`` held at each fact's ``time``: for each of ``values`` the
+    latest one that is not NULL among the changes with equal keys that are not later. Of equally
+    late ones the greatest ``order`` (a whole number) counts. NULL keys match nothing.
+
+    The time line of a key is cut into pieces of one ``grain``. What is known when a piece
+    begins comes from one row per piece, so a key with very many rows is worked on in many
+    tasks, each of which reads its piece once, in order of time."""
+    piece = F.date_trunc(grain, time).alias("_piece")
+    changes = changes.dropna(subset=[*keys, time]).select(*keys, piece, F.col(time).alias("_time"), F.col(order).cast("long").alias("_order"), *values)
+    nothing = [F.lit(None).cast(changes.schema[v].dataType).alias(v) for v in values]
+    place = F.struct("_time", "_order")
+    ends = changes.groupBy(*keys, "_piece").agg(*[F.max_by(v, F.when(F.col(v).isNotNull(), place)).alias(v) for v in values])
+    pieces = ends.unionByName(facts.select(*keys, piece).distinct().select(*keys, "_piece", *nothing))
+    pieces = pieces.groupBy(*keys, "_piece").agg(*[F.first(v, ignorenulls=True).alias(v) for v in values])
+    before = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    opening = pieces.select(
+        *keys, "_piece", F.col("_piece").alias("_time"), F.lit(0).cast("long").alias("_order"),
+        *[F.last(v, ignorenulls=True).over(before).alias(v) for v in values], F.lit(0).alias("_kind"),
+    )
+    asking = facts.select(
+        *keys, piece, F.col(time).alias("_time"), F.lit(0).cast("long").alias("_order"), *nothing, F.lit(2).alias("_kind"),
+        F.struct(*facts.columns).alias("_fact"),
+    )
+    line = opening.unionByName(changes.withColumn("_kind", F.lit(1))).unionByName(asking, allowMissingColumns=True)
+    so_far = Window.partitionBy(*keys, "_piece").orderBy("_time", "_kind", "_order").rowsBetween(Window.unboundedPreceding, 0)
+    known = line.select("_kind", "_fact", *[F.last(v, ignorenulls=True).over(so_far).alias(v) for v in values])
+    return known.where("_kind = 2").select("_fact.*", *values)
