@@ -9,8 +9,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.plans import diagnostics, enrich, lake, quality, reports, sinks
-from podium.streaming import jobs
+from podium.plans import diagnostics, enrich, features, lake, medals, quality, recovery, reports, sinks
+from podium.streaming import jobs, landing, waiting
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -64,4 +64,13 @@ QUERIES: dict[str, Query] = {
     "stream_enriched_stats": jobs.stream_enriched_stats,
     "replay_and_stream_stats": jobs.replay_and_stream_stats,
     "stream_progress": jobs.stream_progress,
+    "stream_topic_to_lake": landing.topic_to_lake,
+    "stream_late_athletes": waiting.stream_late_athletes,
+    "medal_table": medals.medal_table,
+    "result_features": features.result_features,
+    "medal_chances": features.medal_chances,
+    "typical_build": features.typical_build,
+    "map_text_function": enrich.fold_text_columns,
+    "recover_unmatched_results": recovery.recover_unmatched_results,
+    "stats_as_of_message": recovery.stats_as_of_message,
 }
