@@ -21,6 +21,7 @@ from podium.plans import athletes, lake
 from podium.plans.quality import log_sample
 from podium.plans.sinks import decode_stats
 from podium.plans.sql_parts import default_label as label_sql
+from podium.sources.files import path_exists
 from podium.sources.tables import TableRef, read_table
 from podium.sources.topics import TopicRef
 
@@ -184,14 +185,13 @@ def gold_report_of(spark: SparkSession, gold_path: str) -> DataFrame:
     medal counts and means for the first ten sports. Counts count gold rows
     (groups). A missing gold table gives one 'missing_table' row."""
     empty_means = [F.lit(None).cast(DecimalType(14, 6)).alias(c) for c in ("mean_height", "mean_weight")]
-    try:
-        gold = spark.read.parquet(gold_path)
-    except Exception:
+    if not path_exists(spark, gold_path):
         log.warning("gold table %s is missing", gold_path)
         return spark.createDataFrame(
             [("missing_table", gold_path, None, None, None)],
             "section string, key string, count bigint, mean_height decimal(14,6), mean_weight decimal(14,6)",
         )
+    gold = spark.read.parquet(gold_path)
     log_sample(gold, "gold", 20)
     means = sort_limit(_gold_means(gold), 10, F.col("sport").asc_nulls_first()).select(
         F.lit("sport_means").alias("section"), F.col("sport").alias("key"),

@@ -70,25 +70,6 @@ def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> Data
     return df.repartition(target)
 
 
-_BYTE_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30,
-               "t": 1 << 40, "tb": 1 << 40}
-
-
-def size_in_bytes(text: str) -> int:
-    """A Spark size setting such as ``10485760b``, ``10MB`` or ``-1`` in
-    bytes."""
-    text = text.strip().lower()
-    digits = text.rstrip("abcdefghijklmnopqrstuvwxyz")
-    unit = text[len(digits):] or "b"
-    return int(digits) * _BYTE_UNITS[unit]
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's size limit for broadcasting a join side, in bytes; zero
-    or less means never broadcast."""
-    return size_in_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists. Any other trouble in reading it, such as
     missing rights or a storage fault, is raised, not taken for absence."""

@@ -46,7 +46,6 @@ class TopicRef:
     bootstrap_servers: str | None = None
     path: str | None = None
     file_pattern: str | None = None
-    partitions: int = 3
     kafka_options: dict = field(default_factory=dict)
 
     @property
@@ -112,8 +111,8 @@ def publish(messages: DataFrame, topic: TopicRef) -> None:
     """Publish keyed messages (``key`` and ``value`` columns, text or bytes).
 
     Kafka assigns partitions from the key and offsets itself. A file topic
-    gets the same record columns: the partition from a hash of the key, an
-    offset unique within this write, and the write time."""
+    gets the same record columns with the write time; partition and offset are
+    the broker's to give and stay NULL."""
     kv = messages.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
     if topic.is_kafka:
         (
@@ -128,8 +127,8 @@ def publish(messages: DataFrame, topic: TopicRef) -> None:
         "key",
         "value",
         F.lit(topic.name).alias("topic"),
-        F.pmod(F.xxhash64("key"), F.lit(topic.partitions)).cast("int").alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        F.lit(None).cast("int").alias("partition"),
+        F.lit(None).cast("long").alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )

@@ -37,8 +37,7 @@ from podium.plans.stats import (
     means_of,
     single_facts,
 )
-from podium.session import shared_root
-from podium.sources.files import broadcast_limit, path_exists
+from podium.sources.files import path_exists
 from podium.sources.tables import TableRef, append_table
 from podium.sources.topics import TopicRef, publish, read_topic_stream
 
@@ -76,43 +75,16 @@ def snapshot_dimension(spark: SparkSession, bio: DataFrame, path: str) -> DataFr
     return spark.read.parquet(path)
 
 
-# Upper bound on the in-memory size of one row of dimension partials (id,
-# sex, two decimal sums and a count), used to decide whether the snapshot
-# may be broadcast.
-PARTIALS_ROW_BYTES = 96
-
-
-def snapshot_partials(
-    spark: SparkSession, bio: DataFrame, path: str, spec: StatsSpec = STREAM_SPEC
-) -> DataFrame:
+def snapshot_partials(spark: SparkSession, bio: DataFrame, path: str, spec: StatsSpec = STREAM_SPEC) -> DataFrame:
     """The valid dimension reduced once to partial sums per athlete and sex,
     written as the stream's snapshot and read back for joining.
 
     Like :func:`snapshot_dimension`, a completed snapshot is reused on
     restart and never refreshed, so no trigger re-reads the source or
-    re-aggregates it. How it is joined depends on its measured size: when
-    its row count times a bound on the row width fits under
-    ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast to every
-    trigger. Otherwise it is hash-partitioned and sorted on the athlete id
-    and checkpointed to the shared checkpoint folder, which records that
-    layout for the planner, so each trigger merge-joins it in place and
-    shuffles only its own records. That layout is built with adaptive
-    execution paused (it would hide the partitioning from the planner) and
-    the setting is restored."""
+    re-aggregates it. The join is a plain one: Spark sees the snapshot's size
+    and broadcasts it or not."""
     _write_once(spark, dimension_partials(valid_dimension(bio), spec), path)
-    snapshot = spark.read.parquet(path)
-    limit = broadcast_limit(spark)
-    if limit > 0 and snapshot.count() * PARTIALS_ROW_BYTES <= limit:
-        return F.broadcast(snapshot)
-    shared_root(spark)
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    previous = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        partials = snapshot.repartition(shuffle_partitions, *spec.join_keys)
-        return partials.sortWithinPartitions(*spec.join_keys).checkpoint(eager=True)
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    return spark.read.parquet(path)
 
 
 def decoded_stream(
@@ -152,8 +124,8 @@ def stats_stream(
 
 def deliver_batch(sinks: StreamSinks):
     """The ``foreachBatch`` function: publish the changed groups as JSON keyed
-    by sport, then append them to the table, and log the batch id and row
-    count.
+    by sport, then append them to the table, and log the batch id, the row
+    count and ten of the rows.
 
     The batch is persisted so that the two writes compute it once; the row
     count is observed during the first write rather than by a job of its
@@ -166,7 +138,10 @@ def deliver_batch(sinks: StreamSinks):
             rows = Observation(f"batch_{batch_id}")
             observed = batch.observe(rows, F.count(F.lit(1)).alias("rows"))
             publish(encode_message(observed, sinks.key), sinks.topic)
-            log.info("micro-batch %d: %d changed groups", batch_id, rows.get.get("rows", 0))
+            if log.isEnabledFor(logging.INFO):
+                log.info("micro-batch %d: %d changed groups", batch_id, rows.get.get("rows", 0))
+                for row in batch.limit(10).collect():
+                    log.info("micro-batch %d: %s", batch_id, row)
             if sinks.table.path is not None:
                 rows = batch.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
                 rows.write.mode("overwrite").parquet(f"{sinks.table.path}/{BATCH_ID}={batch_id}")

@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from podium.plans import lake
+from podium.plans import athletes, lake
 from podium.plans.quality import layer_counts_of, validate_table
 
 BIO_CSV = """athlete_id,sex,height,weight
@@ -142,3 +142,17 @@ def test_gold_report_on_a_missing_table(spark, tmp_path):
 
     rows = gold_report_of(spark, str(tmp_path / "no-gold")).collect()
     assert [(r.section, r["count"]) for r in rows] == [("missing_table", None)]
+
+
+def test_only_an_absent_table_counts_as_missing(spark, tmp_path):
+    from podium.plans.reports import gold_report_of
+
+    lk = lake.Lake(str(tmp_path))
+    assert gold_report_of(spark, lk.path("gold", athletes.GOLD_TABLE)).first()["section"] == "missing_table"
+    assert {r.row_count for r in layer_counts_of(spark, lk).collect()} == {None}
+    broken = tmp_path / "gold" / athletes.GOLD_TABLE
+    broken.mkdir(parents=True)
+    (broken / "part.parquet").write_text("deliberately corrupted for this test")
+    for report in (lambda: gold_report_of(spark, str(broken)), lambda: layer_counts_of(spark, lk)):
+        with pytest.raises(Exception, match="(?i)parquet"):
+            report().collect()

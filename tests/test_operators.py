@@ -110,9 +110,8 @@ def test_ensure_parallelism_spreads_only_small_inputs(spark):
     assert ensure_parallelism(many, 4) is many
 
 
-def test_size_settings_in_bytes():
-    from podium.sources.files import size_in_bytes
-
-    assert size_in_bytes("10485760b") == 10485760
-    assert size_in_bytes("10MB") == 10 * 1024 * 1024
-    assert size_in_bytes("-1") == -1
+def test_ranks_by_count_run_over_several_partitions(spark):
+    rows = [(f"k{n % 97}" if n % 13 else None,) for n in range(1000)]
+    ranked = sort_by_count(spark.createDataFrame(rows, "k string"), "k").collect()
+    order = sorted(ranked, key=lambda r: (-r["count"], r.k is not None, r.k))
+    assert [r["rank"] for r in order] == list(range(1, len(ranked) + 1)) and len(ranked) == 98

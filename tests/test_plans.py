@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from podium.operators.aggregates import dedup_rows
 from podium.operators.columns import clean_string_columns, map_string_columns
@@ -59,29 +60,38 @@ def test_python_string_function_matches_native_cleaning(spark, small_dir):
     assert sorted(map(tuple, by_python.collect()), key=str) == sorted(map(tuple, native.collect()), key=str)
 
 
-def test_stream_joins_the_dimension_snapshot_in_place(spark, small_dir, tmp_path):
+def parses(plan: str) -> int:
+    return len(re.findall(r"parse_?json\(", plan, re.IGNORECASE))
+
+
+def test_messages_are_parsed_once_whatever_is_asked_of_them(spark, small_dir):
+    from podium.plans import sinks
+    from podium.plans.recovery import stats_as_of_message
+
+    for query in (sinks.latest_stats_from_topic, sinks.sink_divergence, stats_as_of_message):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            query(spark, small_dir).explain()
+        # The time join reads its facts twice: for their rows, and for the hours they fall in.
+        assert parses(out.getvalue()) == (2 if query is stats_as_of_message else 1), query
+
+
+def test_stream_broadcasts_a_small_snapshot_and_parses_once(spark, small_dir, tmp_path):
     from podium.sources.tables import TableRef
     from podium.sources.topics import TopicRef
     from podium.streaming import StreamSinks, snapshot_partials, start_stats_stream
 
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        partials = snapshot_partials(spark, athletes.load(spark, small_dir, athletes.BIO), str(tmp_path / "dim"))
-        topic = TopicRef(name="facts", path=small_dir, file_pattern="result_messages.parquet")
-        sinks = StreamSinks(TopicRef(name="out", path=str(tmp_path / "out")), TableRef(path=str(tmp_path / "table")))
-        query = start_stats_stream(spark, topic, partials, sinks, str(tmp_path / "cp"), available_now=True)
-        query.awaitTermination()
-        out = io.StringIO()
-        with contextlib.redirect_stdout(out):
-            query.explain()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    partials = snapshot_partials(spark, athletes.load(spark, small_dir, athletes.BIO), str(tmp_path / "dim"))
+    topic = TopicRef(name="facts", path=small_dir, file_pattern="result_messages.parquet")
+    sinks = StreamSinks(TopicRef(name="out", path=str(tmp_path / "out")), TableRef(path=str(tmp_path / "table")))
+    query = start_stats_stream(spark, topic, partials, sinks, str(tmp_path / "cp"), available_now=True)
+    query.awaitTermination()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        query.explain()
     text = out.getvalue()
-    assert "SortMergeJoin" in text
-    assert "Scan ExistingRDD" in text
-    # Only the stream's own records are shuffled to the join.
-    assert text.count("Exchange hashpartitioning(athlete_id") == 1
+    assert "BroadcastHashJoin" in text and "Exchange hashpartitioning(athlete_id" not in text
+    assert parses(text) == 1
 
 
 def test_dedup_combines_map_side_and_diagnostics_scan_once(spark, small_dir):

@@ -11,7 +11,7 @@ from podium.sources.jdbc import JdbcTable
 
 
 def test_file_topic_publish_and_bounded_read(spark, tmp_path):
-    topic = TopicRef(name="facts", path=str(tmp_path / "topic"), partitions=3)
+    topic = TopicRef(name="facts", path=str(tmp_path / "topic"))
     rows = spark.createDataFrame([(1, "Judo"), (2, "Rowing"), (None, "Épée")], "athlete_id bigint, sport string")
     publish(encode_message(rows, "athlete_id"), topic)
     publish(encode_message(rows.limit(1), "athlete_id"), topic)
@@ -21,7 +21,7 @@ def test_file_topic_publish_and_bounded_read(spark, tmp_path):
                                                      F.col("value").cast("string").alias("v")).collect()
                  if r.k is not None)
     assert got[0] == ("1", '{"athlete_id":1,"sport":"Judo"}') and len(got) == 3
-    assert records.filter(~F.col("partition").between(0, 2)).count() == 0
+    assert records.filter("partition IS NOT NULL OR offset IS NOT NULL").count() == 0
     assert {r.topic for r in records.select("topic").distinct().collect()} == {"facts"}
 
 
