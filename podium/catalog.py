@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.plans import diagnostics, enrich, features, lake, medals, quality, recovery, reports, sinks
+from podium.plans import diagnostics, enrich, features, lake, medals, quality, ratings, recovery, reports, sinks
 from podium.streaming import jobs, landing, waiting
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -69,6 +69,7 @@ QUERIES: dict[str, Query] = {
     "medal_table": medals.medal_table,
     "result_features": features.result_features,
     "medal_chances": features.medal_chances,
+    "athlete_ratings": ratings.athlete_ratings,
     "typical_build": features.typical_build,
     "map_text_function": enrich.fold_text_columns,
     "recover_unmatched_results": recovery.recover_unmatched_results,
