@@ -2,23 +2,28 @@
 
 A whole file and the comment at its head are compared with full licence texts and the
 notices that licences ask for, by the cosine of their TF-IDF vectors. Where neither is
-close to one, every line is compared with one-sentence statements. Only texts that share
-a telling word with a statement are weighed, so ordinary text costs one search. A file without a statement of its own inherits
-from the nearest directory above it that has a licence file.
+close to one, every line is compared with one-sentence statements. A text is only weighed
+against what it shares enough words with to come close at all, so ordinary text costs one
+look at its words. A file without a statement of its own inherits from the nearest directory
+above it that has a licence file.
 """
 
 from __future__ import annotations
 
 import math
+import string
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from importlib import resources
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from podium.llm._tables import written
+
 #: Statements by which common licences are declared, with their SPDX ids.
 STATEMENTS = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -65,7 +70,11 @@ NOTICES = (
 #: Names of files whose licence covers their directory.
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice)(\..*)?$"
 LEAST_COSINE = 0.75
+#: Begins the word that a version number becomes.
+_RELEASE = "release"
 _WORD = regex.compile(r"[\p{L}\p{N}]+")
+#: Turns every byte but small ASCII letters and digits into a space.
+_PLAIN = bytes(b if chr(b) in string.ascii_lowercase + string.digits else 32 for b in range(256))
 #: The comment that a file begins with, in the usual marks.
 _HEADER = regex.compile(r"\A(?:\s*+(?:/\*(?:(?!\*/).)*+\*/|<!--(?:(?!-->).)*+-->|(?:#(?!\s*(?:include|define|if|pragma)\b)|//|--|;|%)[^\n]*+))++", regex.DOTALL)
 
@@ -80,6 +89,31 @@ def full_texts() -> list[tuple[str, str]]:
     return sorted((texts | {"AGPL-3.0-only": affero}).items())
 
 
+def plain_words(text: str) -> set[bytes]:
+    """The runs of small ASCII letters and digits in a text in lower case. All its words of
+    such characters are among them."""
+    return set(text.lower().encode().translate(_PLAIN).split())
+
+
+class SharedWords:
+    """Which of some unit vectors a text can come close to at all. A cosine is at most the
+    length of the part of a vector that lies in the words it shares with the text."""
+
+    def __init__(self, vectors: list[dict[str, float]]):
+        words = sorted({word for vector in vectors for word in vector})
+        weights = np.array([[vector.get(word, 0.0) for vector in vectors] for word in words])
+        self.squares = weights**2
+        # Version numbers and words with other letters may be in any text.
+        unsure = [word.startswith(("version", _RELEASE)) or plain_words(word) != {word.encode()} for word in words]
+        self.unsure = self.squares[unsure].sum(axis=0)
+        self.places = {word.encode(): at for at, word in enumerate(words) if not unsure[at]}
+
+    def near(self, words: set[bytes]) -> list[int]:
+        """The vectors that a text with these plain words may reach ``LEAST_COSINE`` with."""
+        shared = [self.places[word] for word in self.places.keys() & words]
+        return np.flatnonzero(self.squares[shared].sum(axis=0) + self.unsure >= LEAST_COSINE**2 - 1e-9).tolist()
+
+
 class Templates:
     """TF-IDF vectors of whole licence texts and notices. Repeated words count by the
     logarithm of their number, so the common words of long texts do not outweigh the rest."""
@@ -90,12 +124,14 @@ class Templates:
         found = Counter(word for counts in words for word in counts)
         self.unknown = math.log(1 + len(words))
         self.weights = {word: math.log(1 + len(words) / n) for word, n in found.items()}
-        self.vectors = [(name, self.vector(counts)) for (name, _), counts in zip(templates, words)]
+        self.names = [name for name, _ in templates]
+        self.vectors = [self.vector(counts) for counts in words]
+        self.shared = SharedWords(self.vectors)
 
     @staticmethod
     def words(text: str) -> Counter:
         """The words, with version numbers told from other numbers: 3 is 3.0."""
-        text = regex.sub(r"(?i)\b(version|v\.?)\s*(\d)(?:\.(\d))?(?!\d)", lambda m: f"version release{m[2]}x{m[3] or 0}", text.lower())
+        text = regex.sub(r"(?i)\b(version|v\.?)\s*(\d)(?:\.(\d))?(?!\d)", lambda m: f"version {_RELEASE}{m[2]}x{m[3] or 0}", text.lower())
         return Counter(_WORD.findall(text))
 
     def vector(self, counts: Counter) -> dict[str, float]:
@@ -103,16 +139,11 @@ class Templates:
         length = math.sqrt(sum(x * x for x in weighted.values())) or 1.0
         return {w: x / length for w, x in weighted.items()}
 
-    def best(self, text: str) -> tuple[str | None, float]:
-        """The licence closest to the whole text or to its header, and the cosine."""
-        license_id, closest = None, 0.0
-        for part in self.parts(text):
-            own = self.vector(self.words(part))
-            for name, vector in self.vectors:
-                cosine = sum(x * own.get(w, 0.0) for w, x in vector.items())
-                if cosine > closest:
-                    license_id, closest = name, cosine
-        return (license_id, closest) if closest >= LEAST_COSINE else (None, closest)
+    def best(self, text: str, words: set[bytes]) -> tuple[str | None, float]:
+        """The licence closest to the whole text or to its header, and the cosine; none if
+        it is not close enough. ``words`` are its plain words."""
+        near = self.shared.near(words)
+        return _closest(self, near, (self.vector(self.words(part)) for part in self.parts(text))) if near else (None, 0.0)
 
     @staticmethod
     def parts(text: str) -> Iterator[str]:
@@ -125,40 +156,47 @@ class Statements:
     """TF-IDF vectors of the statements. Words in no statement weigh most."""
 
     def __init__(self, statements: Iterable[tuple[str, str]]):
-        self.statements = list(statements)
-        words = [Counter(_WORD.findall(text.lower())) for _, text in self.statements]
+        statements = list(statements)
+        words = [Counter(_WORD.findall(text.lower())) for _, text in statements]
         found = Counter(word for counts in words for word in counts)
         self.unknown = math.log(1 + len(words))
         self.weights = {word: math.log(1 + len(words) / n) for word, n in found.items()}
+        self.names = [name for name, _ in statements]
         self.vectors = [self.vector(counts) for counts in words]
-        # Each statement holds at least its rarest words; one of them must occur.
-        telling = {w for v in self.vectors for w in sorted(v, key=lambda w: (-len(w), w))[:3]}
-        self.telling = regex.compile(r"(?i)\b(?:" + "|".join(sorted(telling)) + r")\b")
+        self.shared = SharedWords(self.vectors)
 
     def vector(self, counts: Counter) -> dict[str, float]:
         weighted = {w: n * self.weights.get(w, self.unknown) for w, n in counts.items()}
         length = math.sqrt(sum(x * x for x in weighted.values())) or 1.0
         return {w: x / length for w, x in weighted.items()}
 
-    def best(self, text: str) -> tuple[str | None, float]:
-        """The licence of the line that is closest to a statement, and its cosine."""
-        license_id, closest = None, 0.0
-        if not self.telling.search(text):
-            return license_id, closest
-        for line in text.splitlines():
-            if self.telling.search(line):
-                own = self.vector(Counter(_WORD.findall(line.lower())))
-                for (name, _), vector in zip(self.statements, self.vectors):
-                    cosine = sum(x * own.get(w, 0.0) for w, x in vector.items())
-                    if cosine > closest:
-                        license_id, closest = name, cosine
-        return (license_id, closest) if closest >= LEAST_COSINE else (None, closest)
+    def best(self, text: str, words: set[bytes]) -> tuple[str | None, float]:
+        """The licence of the line that is closest to a statement, and the cosine; none if
+        it is not close enough. ``words`` are its plain words. The header counts as one
+        line too, as a statement in it may run over several."""
+        near = self.shared.near(words)
+        if not near:
+            return None, 0.0
+        header = _HEADER.match(text)
+        lines = [*text.splitlines(), *([header[0]] if header else [])]
+        return _closest(self, near, (self.vector(Counter(_WORD.findall(line.lower()))) for line in lines))
+
+
+def _closest(known: Templates | Statements, near: list[int], parts: Iterable[dict[str, float]]) -> tuple[str | None, float]:
+    """The licence among ``near`` that some part of a text is closest to, and the cosine."""
+    license_id, closest = None, 0.0
+    for own in parts:
+        for at in near:
+            cosine = sum(x * own.get(w, 0.0) for w, x in known.vectors[at].items())
+            if cosine > closest:
+                license_id, closest = known.names[at], cosine
+    return (license_id, closest) if closest >= LEAST_COSINE else (None, 0.0)
 
 
 def scan_licenses(files: DataFrame, statements: Iterable[tuple[str, str]] = STATEMENTS) -> DataFrame:
     """The licence of every row of ``files`` (``path``, ``text``): its columns
     ``path``, ``license`` (null if none is known), ``cosine`` of the file's own
-    closest text, header or line, and ``from_dir``, the directory it was inherited from.
+    closest text, header or line (0 if none is close enough), and ``from_dir``, the directory it was inherited from.
 
     A null or empty text declares nothing. Of several licence files in one
     directory the closest statement counts, then the first id in the alphabet. A
@@ -167,19 +205,18 @@ def scan_licenses(files: DataFrame, statements: Iterable[tuple[str, str]] = STAT
     statements, texts_and_notices = tuple(statements), (*full_texts(), *NOTICES)
 
     @F.pandas_udf("license string, cosine double")
-    def declared(texts: pd.Series) -> pd.DataFrame:
+    def declared(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known, whole = Statements(statements), Templates(texts_and_notices)
-
-        def best(text: str) -> tuple[str | None, float]:
-            found = whole.best(text) if known.telling.search(text) else (None, 0.0)
-            if found[0]:
-                return found
-            header = _HEADER.match(text)  # A statement in it may run over several lines.
-            return known.best(f"{text}\n{' '.join(header[0].split())}" if header else text)
-
-        return pd.DataFrame([best(text) for text in texts], columns=["license", "cosine"])
+        for texts in batches:
+            found = []
+            for text in texts:
+                words = plain_words(text)
+                license_id, cosine = whole.best(text, words)
+                found.append((license_id, cosine) if license_id else known.best(text, words))
+            yield pd.DataFrame(found, columns=["license", "cosine"])
 
     own = files.select("path", declared(F.coalesce("text", F.lit(""))).alias("own")).select("path", "own.*")
+    own = written(own, "declared-licences")  # Read twice below.
     own = own.withColumn("dir", F.regexp_replace("path", "/?[^/]*$", ""))
     licensed = (
         own.where(F.col("license").isNotNull() & F.regexp_extract("path", "[^/]*$", 0).rlike(LICENSE_FILE))
@@ -191,7 +228,7 @@ def scan_licenses(files: DataFrame, statements: Iterable[tuple[str, str]] = STAT
     parts = F.split("dir", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
     nearest = (
-        files.select(F.regexp_replace("path", "/?[^/]*$", "").alias("dir"))
+        own.select("dir")
         .where("dir IS NOT NULL")
         .distinct()
         .select("dir", F.explode(F.array_distinct(above)).alias("from_dir"))
