@@ -32,14 +32,15 @@ _LETTER = regex.compile(r"\p{L}")
 
 def bucket_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of a text's character n-grams and how often each occurs."""
-    total = None
+    total, text = None, text.lower()
     for start in range(0, len(text), PART):
-        part = text[start : start + PART + LONGEST - 1].lower()
+        # A part reaches into the next one, but counts only what begins in it.
+        part = text[start : start + PART + LONGEST - 1]
         codes = np.frombuffer(part.encode("utf-32-le", "replace"), "<u4")
         grams, sizes = np.zeros(len(codes), np.uint32), []
         for size in range(LONGEST):
             grams = (grams[: len(codes) - size] + codes[size:] + np.uint32(1)) * np.uint32(0x9E3779B1)
-            sizes.append(grams >> np.uint32(16))
+            sizes.append(grams[:PART] >> np.uint32(16))
             grams = grams[: max(0, len(grams) - 1)]
         counts = np.bincount(np.concatenate(sizes), minlength=BUCKETS)
         total = counts if total is None else total + counts

@@ -77,3 +77,14 @@ def test_pipeline_keeps_the_columns_of_documents(spark, odd_dir):
         docs = stage(spark, docs, odd_dir)
         assert docs.columns == columns, name
     assert before / 2 < docs.count() < before
+
+
+def test_long_texts_count_each_run_of_characters_once(monkeypatch):
+    texts = ["", "a", "ab", "Straße " * 40, "İstanbul" * 30]
+    whole = [language.bucket_counts(text) for text in texts]
+    monkeypatch.setattr(language, "PART", 7)
+    for text, (buckets, times) in zip(texts, whole):
+        in_parts = language.bucket_counts(text)
+        assert (in_parts[0] == buckets).all() and (in_parts[1] == times).all()
+        n = len(text.lower())
+        assert times.sum() == sum(max(0, n - size) for size in range(3))
