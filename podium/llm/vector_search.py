@@ -5,12 +5,15 @@ search proposes neighbours for every vector, and relaxed distance pruning keeps
 the diverse ones: a candidate goes if a chosen neighbour is clearly closer to it
 than the vector itself. Queries walk each graph with a beam, in blocks, and the
 best of all shards are ranked by exact cosine in double precision.
+
+Every query visits every shard, so shards grow with the table once there are
+enough of them to keep a cluster busy, up to a bound on their memory. A graph is
+sent once for each large block of queries.
 """
 
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,9 +22,12 @@ from pyspark.sql import functions as F
 
 from podium.llm._tables import read_table, written
 
-#: Distinct vectors in a shard, on average; queries in a block, on average.
+#: Distinct vectors in a shard, on average, until there are ``FEW_SHARDS``. Then shards grow.
 SHARD_VECTORS = 8192
-BLOCK_QUERIES = 2048
+FEW_SHARDS = 64
+#: Most components of all vectors in a shard and of all queries in a block, on average.
+SHARD_NUMBERS = 1 << 21
+BLOCK_NUMBERS = 1 << 22
 DEGREE = 32
 BEAM = 96
 #: How much closer a chosen neighbour must be to a candidate to replace it.
@@ -32,27 +38,29 @@ BATCH = 512
 def beam_search(vectors: np.ndarray, links: np.ndarray, entry: int, queries: np.ndarray, beam: int) -> np.ndarray:
     """For each query the ``beam`` vectors that a walk from ``entry`` found
     nearest, nearest first; -1 fills up. All rows have unit length."""
-    rows = np.arange(len(queries))
+    seen = np.zeros((len(queries), len(vectors) + 1), bool)
+    seen[:, [entry, -1]] = True  # a missing link, -1, counts as seen
     ids = np.full((len(queries), beam), -1)
     ids[:, 0] = entry
     near = np.full(ids.shape, -np.inf, np.float32)
     near[:, 0] = queries @ vectors[entry]
-    done = ids < 0
-    while not done.all():
-        open_ = np.where(done, -np.inf, near)
-        at = open_.argmax(axis=1)
-        active = ~done[rows, at]
-        done[rows, at] = True
-        found = np.where(active[:, None], links[ids[rows, at]], -1)
-        known = (found[:, :, None] == ids[:, None, :]).any(axis=2) | (found < 0)
-        score = np.einsum("qkd,qd->qk", vectors[found], queries)
+    ahead = near.copy()  # the same, but only where the links were not followed yet
+    walking = np.arange(len(queries))
+    while len(walking):
+        at = ahead[walking].argmax(axis=1)
+        ahead[walking, at] = -np.inf
+        found = links[ids[walking, at]]
+        known = seen[walking[:, None], found]
+        seen[walking[:, None], found] = True
+        score = np.matmul(vectors[found], queries[walking, :, None])[:, :, 0]
         score[known] = -np.inf
-        ids = np.concatenate([ids, np.where(known, -1, found)], axis=1)
-        near = np.concatenate([near, score], axis=1)
-        done = np.concatenate([done, known], axis=1)
-        best = np.argsort(-near, axis=1, kind="stable")[:, :beam]
-        ids, near, done = (np.take_along_axis(x, best, axis=1) for x in (ids, near, done))
-    return ids
+        all_ids, all_near, all_ahead = (np.concatenate([x[walking], y], axis=1) for x, y in ((ids, found), (near, score), (ahead, score)))
+        best = np.argpartition(-all_near, beam - 1, axis=1)[:, :beam]
+        for kept, x in ((ids, all_ids), (near, all_near), (ahead, all_ahead)):
+            kept[walking] = np.take_along_axis(x, best, axis=1)
+        walking = walking[(ahead[walking] > -np.inf).any(axis=1)]
+    ids[near == -np.inf] = -1
+    return np.take_along_axis(ids, np.argsort(-near, axis=1, kind="stable"), axis=1)
 
 
 def robust_prune(vectors: np.ndarray, points: np.ndarray, candidates: np.ndarray, degree: int) -> np.ndarray:
@@ -61,8 +69,9 @@ def robust_prune(vectors: np.ndarray, points: np.ndarray, candidates: np.ndarray
     unusable = (candidates < 0) | (candidates == points[:, None])
     unusable[:, 1:] |= candidates[:, 1:] == candidates[:, :-1]
     around = vectors[candidates]
-    distance = 1 - np.einsum("pcd,pd->pc", around, vectors[points])
+    distance = 1 - np.matmul(around, vectors[points][:, :, None])[:, :, 0]
     distance[unusable] = np.inf
+    between = RELAXATION * (1 - np.matmul(around, around.transpose(0, 2, 1)))
     rows, chosen = np.arange(len(points)), np.full((len(points), degree), -1)
     for k in range(degree):
         at = distance.argmin(axis=1)
@@ -70,8 +79,7 @@ def robust_prune(vectors: np.ndarray, points: np.ndarray, candidates: np.ndarray
         if not usable.any():
             break
         chosen[:, k] = np.where(usable, candidates[rows, at], -1)
-        between = 1 - np.einsum("pcd,pd->pc", around, around[rows, at])
-        distance[RELAXATION * between <= distance] = np.inf
+        distance[between[rows, at] <= distance] = np.inf
         distance[rows, at] = np.inf
     return chosen
 
@@ -94,7 +102,8 @@ def build_graph(vectors: np.ndarray, degree: int = DEGREE, beam: int = BEAM) ->
         nth = np.arange(len(targets)) - np.repeat(first, counts)
         within = nth < back.shape[1]
         back[np.repeat(np.arange(len(known)), counts)[within], nth[within]] = sources[within]
-        links[known] = robust_prune(vectors, known, np.concatenate([links[known], back], axis=1), degree)
+        for some in np.array_split(np.arange(len(known)), len(known) // BATCH + 1):
+            links[known[some]] = robust_prune(vectors, known[some], np.concatenate([links[known[some]], back[some]], axis=1), degree)
     return links, entry
 
 
@@ -117,6 +126,11 @@ def distinct_vectors(rows: DataFrame, ids_kept: int) -> DataFrame:
     return few.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
 
 
+def shards_for(vectors: int, length: int) -> int:
+    """How many shards hold this many distinct vectors of this length."""
+    return max(min(vectors // SHARD_VECTORS, FEW_SHARDS - 1), vectors * length // SHARD_NUMBERS) + 1
+
+
 def nearest(
     vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
@@ -137,7 +151,8 @@ def nearest(
         return rows.select(F.col(id_col).cast("long").alias("id"), F.transform(vector, lambda x: x + 0.0).alias("vector")).distinct()
 
     nodes = written(distinct_vectors(usable(vectors), k + 1), "vectors")
-    shards = nodes.count() // SHARD_VECTORS + 1
+    count, length = nodes.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+    shards = shards_for(count, length)
 
     def index(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("first", ignore_index=True)
@@ -149,40 +164,46 @@ def nearest(
         blob = _packed(vectors=original, links=links, entry=np.array(entry), ids=ids)
         return pd.DataFrame({"shard": rows["shard"][:1], "graph": [blob]})
 
-    dealt = nodes.withColumn("first", F.col("ids")[0]).withColumn("shard", F.pmod(F.xxhash64("first"), F.lit(shards)))
-    graphs = written(dealt.groupBy("shard").applyInPandas(index, "shard long, graph binary"), "graphs")
+    shard = F.pmod(F.xxhash64("first"), F.lit(shards)).cast("int")
+    dealt = nodes.withColumn("first", F.col("ids")[0]).withColumn("shard", shard)
+    # Graphs take long to build, so each shard has a task of its own.
+    dealt = dealt.repartitionById(shards, F.col("shard"))
+    graphs = written(dealt.groupBy("shard").applyInPandas(index, "shard int, graph binary"), "graphs")
 
     asked = usable(queries)
-    blocks = asked.count() // BLOCK_QUERIES + 1
-    asked = asked.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(
-        F.collect_list(F.struct("id", "vector")).alias("asked")
-    )
-    asked = asked.select("asked", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for block, blob in zip(batch["asked"], batch["graph"]):
-                with np.load(io.BytesIO(blob)) as graph:
-                    original, links, entry, ids = (graph[name] for name in ("vectors", "links", "entry", "ids"))
-                query_ids = np.array([row["id"] for row in block])
-                asking = np.stack([np.asarray(row["vector"], float) for row in block])
-                found = beam_search(_unit(original), links, int(entry), _unit(asking), BEAM)[:, : k + 1]
-                at, nth = np.nonzero(found >= 0)
-                chosen = found[at, nth]
-                a, b = asking[at], original[chosen]
-                score = (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
-                pairs = pd.DataFrame(
-                    {
-                        "query_id": np.repeat(query_ids[at], k + 1),
-                        "vec_id": ids[chosen].ravel(),
-                        "score": np.repeat(score, k + 1),
-                    }
-                )
-                pairs = pairs[(pairs["vec_id"] >= 0) & (pairs["vec_id"] != pairs["query_id"])]
-                pairs = pairs.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
-                yield pairs.groupby("query_id").head(k)
-
-    found = asked.join(graphs, "shard").select("asked", "graph").mapInPandas(search, "query_id long, vec_id long, score double")
+    blocks = asked.count() * length // BLOCK_NUMBERS + 1
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+    asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    graphs = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+
+    def search(block: pd.DataFrame, graph: pd.DataFrame) -> pd.DataFrame:
+        if block.empty or graph.empty:
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        with np.load(io.BytesIO(graph["graph"][0])) as parts:
+            original, links, entry, ids = (parts[name] for name in ("vectors", "links", "entry", "ids"))
+        unit, best = _unit(original), []
+        for start in range(0, len(block), BATCH):
+            query_ids = block["id"].to_numpy()[start : start + BATCH]
+            asking = np.stack(block["vector"].to_numpy()[start : start + BATCH])
+            found = beam_search(unit, links, int(entry), _unit(asking), BEAM)[:, : k + 1]
+            at, nth = np.nonzero(found >= 0)
+            chosen = found[at, nth]
+            a, b = asking[at], original[chosen]
+            score = (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
+            pairs = pd.DataFrame(
+                {
+                    "query_id": np.repeat(query_ids[at], k + 1),
+                    "vec_id": ids[chosen].ravel(),
+                    "score": np.repeat(score, k + 1),
+                }
+            )
+            pairs = pairs[(pairs["vec_id"] >= 0) & (pairs["vec_id"] != pairs["query_id"])]
+            pairs = pairs.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+            best.append(pairs.groupby("query_id").head(k))
+        return pd.concat(best)
+
+    cells = asked.groupBy("shard", "block").cogroup(graphs.groupBy("shard", "block"))
+    found = cells.applyInPandas(search, "query_id long, vec_id long, score double")
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

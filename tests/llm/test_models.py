@@ -70,6 +70,27 @@ def test_recall_and_scores_of_the_vector_search(spark):
     assert vector_search.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_many_shards_and_blocks_lose_no_query(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_VECTORS", 40)
+    monkeypatch.setattr(vector_search, "BLOCK_NUMBERS", 200)
+    vectors = np.random.default_rng(3).normal(size=(300, 8))
+    table = spark.createDataFrame([(i, v.tolist(), "x", i) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, shard string, id int")
+    rows = vector_search.nearest(table, table.where("vec_id % 3 = 0"), k=3).collect()
+    unit = vectors.astype(np.float32).astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    cosine = unit @ unit.T
+    np.fill_diagonal(cosine, -2)
+    expected = {(q, rank, int(i)) for q in range(0, 300, 3) for rank, i in enumerate(np.argsort(-cosine[q])[:3], 1)}
+    # Graphs of forty vectors are searched whole.
+    assert {(r.query_id, r.rank, r.vec_id) for r in rows} == expected and len(rows) == 300
+
+
+def test_shards_grow_once_there_are_enough():
+    assert [vector_search.shards_for(n, 64) for n in (0, 8191, 8192, 500_000, 2_000_000)] == [1, 1, 2, 62, 64]
+    assert vector_search.shards_for(10**9, 64) * 32_768 > 10**9
+    assert vector_search.shards_for(10**6, 4096) == 10**6 * 4096 // vector_search.SHARD_NUMBERS + 1
+
+
 def test_pipeline_keeps_the_columns_of_documents(spark, odd_dir):
     docs = read_table(spark, odd_dir, "documents")
     columns, before = docs.columns, docs.count()
