@@ -23,14 +23,19 @@ def labelled_sample(rows: DataFrame, label_col: str, per_label: int, id_col: str
     return rows.join(shares, F.col(label_col) == F.col("_label")).where(place * F.col("weight") < 1).drop("_label")
 
 
+def sampled_texts(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    """The columns of ``sample`` with ``text``, one row for each ``doc_id``. Of documents that
+    repeat an id the last text in order is taken, so that they cannot outgrow the bound."""
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id")
+    return texts.groupBy(*sample.columns).agg(F.max("text").alias("text"))
+
+
 def texts_with_labels(docs: DataFrame, labels: DataFrame, label_col: str, per_label: int) -> DataFrame:
     """``doc_id``, ``text``, ``label`` and ``weight`` of a bounded sample of
     labelled documents. Only the sample's ids are sent to the documents; there
     are at most about two times ``per_label``, as labels are 0 or 1."""
     known = labels.select("doc_id", F.col(label_col).cast("int").alias("label")).where("label IN (0, 1)").dropDuplicates(["doc_id"])
-    sample = labelled_sample(known, "label", per_label)
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.join(F.broadcast(sample), "doc_id")
+    return sampled_texts(docs, labelled_sample(known, "label", per_label))
 
 
 def fitted(sample: DataFrame, fit: Callable[[pd.DataFrame], bytes]) -> bytes | None:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.llm._tables import read_table
-from podium.llm._training import fitted, fold, labelled_sample
+from podium.llm._training import fitted, fold, labelled_sample, sampled_texts
 
 #: Most texts of each language that a model learns from.
 SAMPLE_PER_LANGUAGE = 2000
@@ -96,8 +96,7 @@ def identify_languages(docs: DataFrame, held_out: int = 2, parts: int = 4) -> Da
     The model learns from the ``text`` and ``lang`` of all other parts only."""
     known = docs.where(fold("doc_id", parts) != held_out).where("text IS NOT NULL")
     sample = labelled_sample(known.select("doc_id", "lang"), "lang", SAMPLE_PER_LANGUAGE).dropDuplicates(["doc_id"])
-    texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(sample), "doc_id")
-    predictions = predict_texts(docs, fitted(texts, fit))
+    predictions = predict_texts(docs, fitted(sampled_texts(docs.where("text IS NOT NULL"), sample), fit))
     held = F.coalesce(fold("doc_id", parts) == held_out, F.lit(False))
     return predictions.select("doc_id", held.alias("held_out"), "lang_pred", "score")
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from podium.llm import language, text_quality, toxicity, vector_search
+from podium.llm import _training, language, text_quality, toxicity, vector_search
 from podium.llm._tables import read_table
 
 
@@ -70,6 +70,28 @@ def test_recall_and_scores_of_the_vector_search(spark):
     assert vector_search.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_repeated_ids_cannot_outgrow_the_sample(spark):
+    docs = spark.createDataFrame([(1, f"text {n}") for n in range(50)] + [(2, None), (2, "other"), (None, "x")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (None, 1), (3, 1)], "doc_id long, toxic int")
+    rows = _training.texts_with_labels(docs, labels, "toxic", 10).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.label, r.text) for r in rows] == [(1, 1, "text 9"), (2, 0, "other")]
+
+
+def test_other_columns_change_no_prediction(spark):
+    texts = ["good plain words here", "zorp blat zorp quix", "buenas palabras sencillas"] * 20
+    docs = spark.createDataFrame([(n, f"{text} {n}", "es" if "buenas" in text else "en") for n, text in enumerate(texts)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(n, int("zorp" in text), int("zorp" not in text)) for n, text in enumerate(texts)], "doc_id long, toxic int, quality int")
+    # Names that the operators use themselves.
+    names = ("label", "weight", "score", "predicted", "held_out", "part", "lang_pred", "_label")
+    more = docs.select("*", *(F.lit("x").alias(name) for name in names))
+    for predict in (
+        lambda rows: toxicity.toxicity_scores(rows, labels),
+        lambda rows: text_quality.quality_scores(rows, labels),
+        language.identify_languages,
+    ):
+        assert sorted(predict(more).collect()) == sorted(predict(docs).collect())
+
+
 def test_many_shards_and_blocks_lose_no_query(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_VECTORS", 40)
     monkeypatch.setattr(vector_search, "BLOCK_NUMBERS", 200)
