@@ -38,7 +38,7 @@ from podium.llm._tables import read_table, vocabulary_path
 SPACES = regex.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
 CONTROLS = regex.compile("[\\x1c-\\x1f]")
 #: Encoded pieces of text kept by one Python worker; beyond that it starts afresh.
-CACHE_ENTRIES = 1_000_000
+CACHE_ENTRIES = 500_000
 CACHED_LENGTH = 64
 
 
