@@ -103,6 +103,8 @@ def test_many_shards_and_blocks_lose_no_query(spark, monkeypatch):
     cosine = unit @ unit.T
     np.fill_diagonal(cosine, -2)
     expected = {(q, rank, int(i)) for q in range(0, 300, 3) for rank, i in enumerate(np.argsort(-cosine[q])[:3], 1)}
+    assert vector_search.nearest(table, table.limit(0)).count() == 0
+    assert {r.query_id for r in vector_search.nearest(table, table.where("vec_id = 7")).collect()} == {7}
     # Graphs of forty vectors are searched whole.
     assert {(r.query_id, r.rank, r.vec_id) for r in rows} == expected and len(rows) == 300
 
