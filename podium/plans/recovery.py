@@ -105,7 +105,10 @@ def athletes_as_persons(rows: DataFrame) -> DataFrame:
 
     No two names are ever compared. A name meets those that lack one of its characters, and
     names that differ in one character are the same once it is left out at its place. So every
-    name sends its versions with one character left out, and equal versions are linked by a star."""
+    name sends its versions with one character left out, and equal versions are linked by a star.
+
+    The joins ask for a merge: a stored register is much smaller than its rows in memory, so
+    Spark would collect millions of names in its driver."""
     year = F.regexp_extract("born", r"(?s)^(?:.*[^0-9])?([0-9]{4})(?:[^0-9].*)?$", 1)
     sex = F.lower(F.substring(F.regexp_replace("sex", r"^\s+", ""), 1, 1))
     known = rows.select("athlete", _compared("name").alias("name"), sex.alias("sex"), year.alias("year"))
@@ -118,12 +121,12 @@ def athletes_as_persons(rows: DataFrame) -> DataFrame:
     replaced = shorter.groupBy("name", "sex", "year", "place").agg(F.min("first").alias("b"))
     keys = ["name", "sex", "year"]
     links = (
-        known.join(names, keys).select(F.col("athlete").alias("a"), F.col("first").alias("b"))
-        .unionByName(shorter.join(replaced, [*keys, "place"]).select(F.col("first").alias("a"), "b"))
-        .unionByName(replaced.join(names, keys).select(F.col("b").alias("a"), F.col("first").alias("b")))
+        known.join(names.hint("merge"), keys).select(F.col("athlete").alias("a"), F.col("first").alias("b"))
+        .unionByName(shorter.join(replaced.hint("merge"), [*keys, "place"]).select(F.col("first").alias("a"), "b"))
+        .unionByName(replaced.join(names.hint("merge"), keys).select(F.col("b").alias("a"), F.col("first").alias("b")))
     )
     persons = connected_components(links).withColumnRenamed("id", "athlete")
-    return rows.select("athlete").distinct().join(persons, "athlete", "left").select("athlete", F.coalesce("component", "athlete").alias("person"))
+    return rows.select("athlete").distinct().join(persons.hint("merge"), "athlete", "left").select("athlete", F.coalesce("component", "athlete").alias("person"))
 
 
 def messages_with_known_statistics(messages: DataFrame, bio: DataFrame, table: DataFrame) -> DataFrame:

@@ -102,3 +102,10 @@ def test_dedup_combines_map_side_and_diagnostics_scan_once(spark, small_dir):
     assert silver.count("HashAggregate") >= 2
     unmatched = plan_text(diagnostics.unmatched_results(spark, small_dir))
     assert unmatched.count("athlete_event_results.parquet") == 1
+
+
+def test_linking_collects_no_names_for_a_broadcast(spark, small_dir):
+    from podium.plans import recovery
+
+    bio = athletes.load(spark, small_dir, athletes.BIO).withColumnRenamed("athlete_id", "athlete")
+    assert "Broadcast" not in plan_text(recovery.athletes_as_persons(bio))
