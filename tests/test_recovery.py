@@ -123,3 +123,12 @@ def test_results_wait_for_athletes_who_arrive_later(spark, odd_dir):
     arrive(athletes.RESULT_MESSAGES, topic.path, 1)
     run()
     assert_same(spark.read.parquet(f"{root}/pairs").select(*waiting.COLUMNS), odd_dir, jobs.STREAM_STATIC_JOIN_SQL)
+
+
+@pytest.mark.parametrize("query", [jobs.stream_static_join])
+def test_tables_of_several_files_are_streamed_whole(spark, small_dir, query):
+    root = fresh_folder(spark, "split-tables")
+    for table in (athletes.RESULT_MESSAGES, athletes.BIO):
+        athletes.load(spark, small_dir, table).repartition(3).write.parquet(athletes.table_path(root, table))
+    joined = spark_rows(query(spark, root))
+    assert joined[1] and joined == spark_rows(query(spark, small_dir))
