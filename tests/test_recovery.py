@@ -125,7 +125,7 @@ def test_results_wait_for_athletes_who_arrive_later(spark, odd_dir):
     assert_same(spark.read.parquet(f"{root}/pairs").select(*waiting.COLUMNS), odd_dir, jobs.STREAM_STATIC_JOIN_SQL)
 
 
-@pytest.mark.parametrize("query", [jobs.stream_static_join])
+@pytest.mark.parametrize("query", [jobs.stream_static_join, waiting.stream_late_athletes])
 def test_tables_of_several_files_are_streamed_whole(spark, small_dir, query):
     root = fresh_folder(spark, "split-tables")
     for table in (athletes.RESULT_MESSAGES, athletes.BIO):
