@@ -66,9 +66,13 @@ def recovered_results(results: DataFrame, bio: DataFrame) -> DataFrame:
 
     If several athletes have the name, it is the only one of them with the result's country;
     otherwise nobody is found. Names and countries are compared without accents, case and
-    white space."""
+    white space. The lost results are needed three times, so they are written to the shared
+    folder first: all results are joined to the athletes once only."""
     lost = unmatched(results, bio).where(F.col("reason").isin("null_id", "unknown_id"))
     lost = lost.withColumns({"_name": _compared("athlete"), "_country": _compared("country_noc")})
+    folder = fresh_folder(results.sparkSession, "unmatched-results")
+    lost.write.parquet(folder)
+    lost = results.sparkSession.read.schema(lost.schema).parquet(folder)
     named = bio.select("athlete_id", _compared("name").alias("_name"), _compared("country_noc").alias("_country"))
     named = named.join(lost.select("_name").distinct(), "_name", "left_semi").distinct()
 

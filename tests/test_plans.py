@@ -109,3 +109,10 @@ def test_linking_collects_no_names_for_a_broadcast(spark, small_dir):
 
     bio = athletes.load(spark, small_dir, athletes.BIO).withColumnRenamed("athlete_id", "athlete")
     assert "Broadcast" not in plan_text(recovery.athletes_as_persons(bio))
+
+
+def test_recovery_joins_all_results_only_once(spark, small_dir):
+    from podium.plans import recovery
+
+    results, bio = (athletes.load(spark, small_dir, table) for table in (athletes.RESULTS, athletes.BIO))
+    assert "athlete_event_results.parquet" not in plan_text(recovery.recovered_results(results, bio))
