@@ -83,6 +83,8 @@ class Alignment:
         of_bytes = {token: n for n, token in enumerate(self.b.tokens)}  # pieces come after the single bytes they may equal
         self.same = np.array([of_bytes.get(token, -1) for token in self.a.tokens])
         self.sizes_a, self.sizes_b = (np.array([len(t) for t in v.tokens]) for v in (self.a, self.b))
+        # Between steps, the ids of a text are one value of bytes: an array column of them takes Spark several times the memory.
+        self.packed = {"a": np.min_scalar_type(len(self.sizes_a)), "b": np.min_scalar_type(len(self.sizes_b))}
         written_out = [str(n).encode() for n in range(max(len(self.sizes_a), len(self.sizes_b)))]
         self.digits = np.array([len(n) for n in written_out])
         width = self.digits.max() + 1
@@ -134,8 +136,8 @@ def _runs(sizes: np.ndarray) -> Iterator[slice]:
 
 
 def aligned_texts(docs: DataFrame, first: str, second: str) -> DataFrame:
-    """Per row its ``doc_id`` as text, both token sequences (``a`` and ``b``), the numbers of
-    tokens, groups and links, and the digest of the groups."""
+    """Per row its ``doc_id`` as text, both token sequences (``a`` and ``b``, packed), the numbers
+    of tokens, groups and links, and the digest of the groups."""
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabularies = alignment(first, second)
@@ -160,21 +162,21 @@ def aligned_texts(docs: DataFrame, first: str, second: str) -> DataFrame:
                         "n_groups": np.diff(groups_until, prepend=0),
                         "n_links": np.diff(links_until, prepend=0),
                         "groups_sha256": [hashlib.sha256(groups).hexdigest() if groups else "" for groups in spelled],
-                        "a": [pair[0] for pair in ids],
-                        "b": [pair[1] for pair in ids],
+                        "a": [np.array(pair[0], vocabularies.packed["a"]).tobytes() for pair in ids],
+                        "b": [np.array(pair[1], vocabularies.packed["b"]).tobytes() for pair in ids],
                     }
                 )
 
-    columns = "doc_id string, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, a array<int>, b array<int>"
+    columns = "doc_id string, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, a binary, b binary"
     return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(align, columns)
 
 
 def _linked_ids(batch: pd.DataFrame, vocabularies: Alignment) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
     """For runs of documents: which they are, and per link its document and two ids."""
-    n_a = batch["a"].str.len().to_numpy(np.int64)
+    n_a = batch["a"].map(len).to_numpy(np.int64) // vocabularies.packed["a"].itemsize
     for run in _runs(4 * n_a):
         if n_a[run].any():
-            a, b = (np.concatenate(batch[side].iloc[run].to_numpy()).astype(np.int64) for side in ("a", "b"))
+            a, b = (np.frombuffer(b"".join(batch[side].iloc[run]), packed).astype(np.int64) for side, packed in vocabularies.packed.items())
             places, others, _, _ = vocabularies.links(a, b)
             yield run, np.repeat(np.arange(run.start, run.stop), n_a[run])[places], a[places], b[others]
 

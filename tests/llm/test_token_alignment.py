@@ -84,3 +84,11 @@ def test_long_texts_repeated_rows_and_no_rows(spark):
     rows = token_alignment.align_tokenizers(docs, *FILES).collect()
     assert sorted(((r.doc_id or 0), r.n_a) for r in rows if r.doc_id != 3) == [(0, 1), (big, 2), (big, 2)]
     assert token_alignment.align_tokenizers(docs.where(F.lit(False)), *FILES).count() == 0
+
+
+def test_ids_are_kept_as_bytes_between_the_steps(spark):
+    docs = spark.createDataFrame([(1, "one two"), (2, None)], "doc_id long, text string")
+    rows = token_alignment.aligned_texts(docs, *FILES).sort("doc_id").collect()
+    packed = token_alignment.alignment(*FILES).packed
+    assert [len(rows[0][side]) for side in "ab"] == [rows[0][f"n_{side}"] * packed[side].itemsize for side in "ab"]
+    assert rows[0].n_a > 0 and (rows[1].a, rows[1].b) == (b"", b"")
