@@ -68,10 +68,20 @@ def run_stats(
     max_per_trigger: int | None = None,
 ) -> DataFrame:
     """Snapshot the dimension, stream what the topic holds to both sinks, and
-    return the current answer: the latest delivered row per group."""
+    return the current answer: the latest delivered row per group.
+
+    The groups are few however long the topic is, so their state has a partition
+    per core at most: each one costs every trigger a state file and two output files."""
     partials = snapshot_partials(spark, bio, run.dimension)
     query = start_stats_stream(
-        spark, source, partials, run.sinks, run.checkpoint, available_now=True, max_per_trigger=max_per_trigger
+        spark,
+        source,
+        partials,
+        run.sinks,
+        run.checkpoint,
+        available_now=True,
+        max_per_trigger=max_per_trigger,
+        state_partitions=min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))),
     )
     query.awaitTermination()
     return delivered_stats(spark, run)

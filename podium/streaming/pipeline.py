@@ -176,8 +176,12 @@ def start_stats_stream(
 
     The state holds one entry per group, so it stays small however much data
     flows; ``state_partitions`` sizes it independently of the batch shuffle
-    setting. The count is recorded in a new checkpoint and kept on restart;
-    the session's own setting is left as it was."""
+    setting, which the join keeps, as its rows grow with the data. The count is
+    recorded in a new checkpoint and kept on restart; the session's own setting
+    is left as it was."""
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions is not None:
+        partials = partials.repartition(int(previous), *spec.join_keys)
     stats = stats_stream(spark, source, partials, spec, starting_offsets, max_per_trigger)
     writer = (
         stats.writeStream.outputMode("update")
@@ -187,7 +191,6 @@ def start_stats_stream(
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     if state_partitions is None:
         return writer.start()
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     try:
         return writer.start()

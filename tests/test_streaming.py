@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from podium.sources.tables import TableRef
 from podium.sources.topics import RECORD_SCHEMA, TopicRef
 from podium.streaming import StreamSinks, latest_delivered, snapshot_dimension, snapshot_partials, start_stats_stream
+from podium.streaming.jobs import StreamRun, run_stats
 
 BATCHES = [
     [
@@ -132,6 +133,19 @@ def test_state_partitions_leave_session_setting(spark, tmp_path):
     assert spark.read.parquet(sinks.table.path).count() == 1
 
 
+def test_state_has_a_partition_per_core_at_most(spark, tmp_path):
+    bio = spark.createDataFrame([(1, "M", "180", "75")], "athlete_id bigint, sex string, height string, weight string")
+    topic = TopicRef(name="athlete_event_results", path=str(tmp_path / "topic"))
+    write_batch(spark, topic.path, 0, BATCHES[0])
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(cores + 3))
+    try:
+        assert [r.sport for r in run_stats(spark, topic, bio, StreamRun(str(tmp_path / "run"))).collect()] == ["Rowing"]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(list((tmp_path / "run/checkpoint/state/0").glob("[0-9]*"))) == cores
+
+
 def test_snapshot_is_reused_after_restart(spark, tmp_path):
     first = spark.createDataFrame([(1, "M", "180", "75")], "athlete_id bigint, sex string, height string, weight string")
     later = spark.createDataFrame([(2, "F", "165", "55")], "athlete_id bigint, sex string, height string, weight string")
